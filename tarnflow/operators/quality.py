@@ -20,7 +20,8 @@ def with_quarantine_reason(messages: DataFrame, keep=("topic", "partition", "off
     """Normalized decode of every message plus ``reason``: the first rule it
     fails on its way to a keyed record, or null."""
     parsed = R.with_parsed(messages)
-    decoded = parsed.select(*keep, "_v", *R.record_columns(normalize=True))
+    carry = list(keep) + ([] if "value" in keep else ["value"])
+    decoded = parsed.select(*carry, "_v", *R.record_columns(normalize=True))
     return decoded.select(*keep, *RECORD_FIELDS, R.quarantine_reason().alias("reason"))
 
 
