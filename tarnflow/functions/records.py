@@ -55,12 +55,15 @@ def parse_strings(text: Column) -> Column:
 
 
 # --- per-field predicates over a variant value -----------------------------
+#
+# ``k`` is the field's JSON kind, computed once per row (see ``with_parsed``):
+# BIGINT, DECIMAL(p,s), DOUBLE (NaN and infinities included), STRING, BOOLEAN,
+# OBJECT<...>, ARRAY<...>, VOID for JSON null, null when the field is absent.
+# Variant decimals drop trailing zeros, so a whole decimal has scale 0.
 
 
-def _kind(v: Column) -> Column:
-    """JSON kind of a variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN,
-    OBJECT<...>, ARRAY<...>, VOID for JSON null; null when the field is absent."""
-    return F.schema_of_variant(v)
+def kind_column(field: str) -> str:
+    return f"_k_{field}"
 
 
 def _dbl(v: Column) -> Column:
@@ -71,24 +74,18 @@ def _is_number(k: Column) -> Column:
     return k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
+def _is_whole_exact(k: Column) -> Column:
+    """An integer or a decimal with zero fraction (not a double)."""
+    return (k == "BIGINT") | (k.startswith("DECIMAL") & k.endswith(",0)"))
+
+
 def _is_nan(k: Column, v: Column) -> Column:
     return (k == "DOUBLE") & F.isnan(_dbl(v))
 
 
-def _is_finite_number(k: Column, v: Column) -> Column:
-    d = _dbl(v)
-    return _is_number(k) & ~((k == "DOUBLE") & (F.isnan(d) | (F.abs(d) == float("inf"))))
-
-
-def _is_whole_number(k: Column, v: Column) -> Column:
-    """A JSON number with zero fraction. Variant decimals drop trailing zeros,
-    so a whole decimal has scale 0."""
-    d = _dbl(v)
-    return (
-        (k == "BIGINT")
-        | k.rlike(r"^DECIMAL\(\d+,0\)$")
-        | ((k == "DOUBLE") & ~F.isnan(d) & (F.abs(d) != float("inf")) & (d == F.floor(d)))
-    )
+def _whole_double(d: Column) -> Column:
+    """``d`` when it is a finite double with zero fraction, else null."""
+    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")) & (d == F.floor(d)), d)
 
 
 def _strict_id(k: Column, v: Column) -> Column:
@@ -96,13 +93,8 @@ def _strict_id(k: Column, v: Column) -> Column:
 
 
 def _normalized_id(k: Column, v: Column) -> Column:
-    d = _dbl(v)
-    return (
-        F.when((k == "BIGINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "int"))
-        .when(
-            (k == "DOUBLE") & ~F.isnan(d) & (d == F.floor(d)) & (d >= _INT_MIN) & (d <= _INT_MAX),
-            d.cast("int"),
-        )
+    return F.when(_is_whole_exact(k), F.try_variant_get(v, "$", "int")).when(
+        k == "DOUBLE", _whole_double(_dbl(v)).try_cast("int")
     )
 
 
@@ -111,25 +103,27 @@ def _strict_coordinate(k: Column, v: Column) -> Column:
 
 
 def _normalized_coordinate(k: Column, v: Column) -> Column:
-    return F.when(_is_number(k) & ~_is_nan(k, v), _dbl(v).cast("float"))
+    return F.when(_is_number(k), F.nanvl(_dbl(v), F.lit(None).cast("double")).cast("float"))
 
 
 def _strict_text(k: Column, v: Column, written: Column) -> Column:
-    return F.when(k == "STRING", F.variant_get(v, "$", "string")).when(
+    return F.when(k == "STRING", F.try_variant_get(v, "$", "string")).when(
         _is_number(k) & ~_is_nan(k, v), written
     )
 
 
 def _normalized_text(k: Column, v: Column) -> Column:
-    d = _dbl(v)
     return (
-        F.when(k == "STRING", F.variant_get(v, "$", "string"))
-        .when((k == "BIGINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"), v.cast("string"))
+        F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(_is_whole_exact(k), v.cast("string"))
         .when(
-            (k == "DOUBLE") & ~F.isnan(d) & (F.abs(d) != float("inf")) & (d == F.floor(d)),
-            d.try_cast("decimal(38,0)").cast("string"),
+            k == "DOUBLE",
+            F.coalesce(
+                _whole_double(_dbl(v)).try_cast("decimal(38,0)").cast("string"),
+                F.when(~F.isnan(_dbl(v)) & (F.abs(_dbl(v)) != float("inf")), v.cast("string")),
+            ),
         )
-        .when(_is_finite_number(k, v), v.cast("string"))
+        .when(_is_number(k), v.cast("string"))
     )
 
 
@@ -154,13 +148,16 @@ def wrong_kind(field: str, k: Column, v: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, value: str = "value", strings: bool = False) -> DataFrame:
-    """Add ``text`` (valid UTF-8 payload or null), ``_v`` (variant parse) and,
-    when ``strings`` is set, ``_s`` (string parse)."""
+    """Add ``text`` (valid UTF-8 payload or null), ``_v`` (variant parse), the
+    JSON kind of every field (``_k_<field>``) and, when ``strings`` is set,
+    ``_s`` (string parse). Kinds get their own projection so that each is
+    computed once per row rather than once per use."""
     out = df.withColumn("text", utf8_text(value))
     cols = [parse_variant(F.col("text")).alias("_v")]
     if strings:
         cols.append(parse_strings(F.col("text")).alias("_s"))
-    return out.select("*", *cols)
+    out = out.select("*", *cols)
+    return out.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
 
 
 def record_columns(normalize: bool) -> list[Column]:
@@ -168,7 +165,7 @@ def record_columns(normalize: bool) -> list[Column]:
     cols = []
     for f in RECORD_FIELDS:
         v = F.col("_v")[f]
-        k = _kind(v)
+        k = F.col(kind_column(f))
         if f == "osm_id":
             c = _normalized_id(k, v) if normalize else _strict_id(k, v)
         elif f in COORDINATE_FIELDS:
@@ -210,6 +207,7 @@ def decode_text(df: DataFrame, text: str, normalize: bool = False, keep: Sequenc
     parsed = df.withColumn("_v", parse_variant(F.col(text)))
     if not normalize:
         parsed = parsed.withColumn("_s", parse_strings(F.col(text)))
+    parsed = parsed.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
     return parsed.select(*keep, *record_columns(normalize))
 
 
@@ -222,7 +220,7 @@ def quarantine_reason(value: str = "value") -> Column:
 
 def type_error_flags() -> list[Column]:
     """One boolean per record field: present with a value of the wrong JSON kind."""
-    return [wrong_kind(f, _kind(F.col("_v")[f]), F.col("_v")[f]).alias(f) for f in RECORD_FIELDS]
+    return [wrong_kind(f, F.col(kind_column(f)), F.col("_v")[f]).alias(f) for f in RECORD_FIELDS]
 
 
 __all__ = [

@@ -15,11 +15,12 @@ from tarnflow.operators import history, quality, topic_stats
 from tarnflow.operators.keys import check_keys
 from tarnflow.plans.tables import messages_topic, read_table
 from tarnflow.schema import MESSAGE_ID, RECORD_FIELDS
+from tarnflow.session import spread_partitions
 from tarnflow.sources.topic import read_topic, read_topic_ranges
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, messages_topic(tables_dir), streaming=False)
+    return spread_partitions(read_topic(spark, messages_topic(tables_dir), streaming=False))
 
 
 def _loaded_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
