@@ -129,10 +129,10 @@ def read_topic_ranges(spark: SparkSession, topic: Topic, ranges: DataFrame) -> D
     else:
         msgs = read_topic(spark, topic, streaming=False)
     r = ranges.withColumnRenamed("partition", "_rp")
-    joined = msgs.join(
-        r,
-        (msgs["partition"] == r["_rp"])
-        & (msgs["offset"] >= r["start_offset"])
-        & (msgs["offset"] < r["end_offset"]),
-    )
-    return joined.drop("_rp", "start_offset", "end_offset")
+    cond = (msgs["partition"] == r["_rp"]) & (msgs["offset"] >= r["start_offset"]) & (msgs["offset"] < r["end_offset"])
+    if "topic" in ranges.columns:
+        r = r.withColumnRenamed("topic", "_rt")
+        cond = (msgs["partition"] == r["_rp"]) & (msgs["topic"] == r["_rt"]) & (
+            msgs["offset"] >= r["start_offset"]) & (msgs["offset"] < r["end_offset"])
+    joined = msgs.join(r, cond)
+    return joined.drop("_rp", "_rt", "start_offset", "end_offset")

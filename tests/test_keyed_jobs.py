@@ -122,3 +122,36 @@ def test_quarantine(spark, folder, msgs):
     got = {(r.topic, r.partition, r.offset): (r.reason, r.value) for r in topic_jobs.quarantine_bad_messages(spark, folder).collect()}
     want = {(m["topic"], m["partition"], m["offset"]): (m["reason"], m["value"]) for m in msgs if m["reason"]}
     assert got == want
+
+
+@pytest.mark.parametrize("keep", ["first", "last"])
+def test_result_does_not_depend_on_batches(spark, folder, msgs, table, scratch, keep):
+    """Loading the recorded batches one after another (late messages replace
+    rows loaded by earlier batches) gives the same table as one batch."""
+    from tarnflow.plans.tables import messages_topic, read_table
+    from tarnflow.sinks.keyed_table import KeyedTable
+    from tarnflow.sinks.logs import reject_log
+    from tarnflow.streaming.batches import recorded_batches
+    from tarnflow.streaming.ingest import KeyedLoader
+
+    target = KeyedTable(spark, os.path.join(scratch, "walkway"))
+    target.ensure()
+    target.seed(read_table(spark, folder, "walkway_loaded"))
+    rejects = reject_log(spark, os.path.join(scratch, "rejects")) if keep == "first" else None
+    loader = KeyedLoader(target, os.path.join(scratch, "batches"), rejects, keep=keep)
+    commits = read_table(spark, folder, "stream_commits")
+    # Replay the recorded batches in reverse order of time so that late
+    # messages are common, then everything else as one more batch.
+    ids = sorted({r.batch_id for r in commits.select("batch_id").collect()}, reverse=True)
+    for i, b in enumerate(ids):
+        recorded_batches(spark, messages_topic(folder), commits.where(commits.batch_id == b),
+                         lambda df, _b, i=i: loader.load(df, i))
+    from tarnflow.sources.topic import read_topic, read_topic_ranges
+
+    covered = read_topic_ranges(spark, messages_topic(folder), commits.drop("planned_at", "committed_at", "batch_id")).select("topic", "partition", "offset")
+    rest = read_topic(spark, messages_topic(folder), streaming=False).join(covered, ["topic", "partition", "offset"], "left_anti")
+    loader.load(rest, len(ids))
+    want = brute.ingest(msgs, table) if keep == "first" else brute.upsert(msgs, table)
+    _rows_equal(_as_table(target.read()), want)
+    if rejects is not None:
+        assert rejects.read().count() + (len(want) - len(table)) == len(msgs)
