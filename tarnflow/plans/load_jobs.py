@@ -100,7 +100,7 @@ def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the accepted records of the first recorded micro-batch."""
     work = new_work_dir(spark, "append")
     table = _target(spark, tables_dir, work)
-    loader = KeyedLoader(table, os.path.join(work, "batches"))
+    loader = KeyedLoader(table, os.path.join(work, "batches"), revise=False)
     commits = read_table(spark, tables_dir, "stream_commits").where(F.col("batch_id") == 0)
     recorded_batches(spark, messages_topic(tables_dir), commits, loader.load)
     return table.read()
@@ -110,7 +110,7 @@ def idempotent_batch_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every recorded batch, then run them all again under the same ids."""
     work = new_work_dir(spark, "rewrite")
     table = _target(spark, tables_dir, work)
-    loader = KeyedLoader(table, os.path.join(work, "batches"))
+    loader = KeyedLoader(table, os.path.join(work, "batches"), revise=False)
     commits = read_table(spark, tables_dir, "stream_commits")
     for _ in range(2):
         recorded_batches(spark, messages_topic(tables_dir), commits, loader.load)
@@ -133,7 +133,7 @@ def _failing(sink, fail_batches):
 def _sink_error_run(spark, tables_dir, on_error, fail_batches):
     work = new_work_dir(spark, f"sink-{on_error}")
     table = _target(spark, tables_dir, work)
-    loader = KeyedLoader(table, os.path.join(work, "batches"))
+    loader = KeyedLoader(table, os.path.join(work, "batches"), revise=False)
     failed = failed_batch_log(spark, os.path.join(work, "failed_batches"))
     sink = guarded(_failing(loader.load, set(fail_batches)), on_error, failed)
     commits = read_table(spark, tables_dir, "stream_commits")

@@ -10,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.operators.topic_stats import utc_day
 
 # CSV options chosen so that a value survives a write and a read unchanged:
-# no trimming, quotes doubled (RFC 4180) rather than backslash-escaped, every
-# string quoted so an empty string ("") differs from null (an empty field),
-# multi-line values allowed, NaN spelled NaN.
+# no trimming, quotes doubled (RFC 4180) rather than backslash-escaped, null
+# written as an empty field and the empty string as "", multi-line values
+# allowed, NaN spelled NaN. On reading, an empty field maps to a NUL marker
+# (the parser's null value) while "" stays the empty string; a value that is
+# exactly one NUL character would read back as null.
 _CSV_WRITE = {
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -30,7 +32,7 @@ _CSV_READ = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -170,3 +170,38 @@ def top_keys(msgs, n=20):
     total = len(msgs)
     ranked = sorted(((k, v) for k, v in c.items() if k is not None), key=lambda kv: (-kv[1], kv[0]))[:n]
     return [(i + 1, k, v, v / total) for i, (k, v) in enumerate(ranked)]
+
+
+def batches(data_dir, msgs, include_rest=False):
+    """Recorded batches of the progress log, in batch-id order, as message lists."""
+    commits = load(data_dir, "stream_commits")
+    ranges = defaultdict(list)
+    for c in commits:
+        ranges[c["batch_id"]].append(c)
+    out, covered = [], set()
+    for b in sorted(ranges):
+        sel = []
+        for m in msgs:
+            for c in ranges[b]:
+                if c["topic"] == m["topic"] and c["partition"] == m["partition"] and c["start_offset"] <= m["offset"] < c["end_offset"]:
+                    sel.append(m)
+                    covered.add((m["topic"], m["partition"], m["offset"]))
+                    break
+        out.append((b, sel))
+    if include_rest:
+        out.append((max(ranges) + 1, [m for m in msgs if (m["topic"], m["partition"], m["offset"]) not in covered]))
+    return out
+
+
+def sequential_load(batch_list, table, skip=()):
+    """Load batches one after another, each judged against the table as it
+    then stands; batches in ``skip`` write nothing."""
+    out = {r["osm_id"]: tuple(r[f] for f in FIELDS) for r in table}
+    for b, ms in batch_list:
+        if b in skip:
+            continue
+        verdicts = check_keys(ms, set(out))
+        for m in ms:
+            if verdicts[(m["topic"], m["partition"], m["offset"])] == "accepted":
+                out[m["norm"]["osm_id"]] = table_row(m["norm"])
+    return out
