@@ -169,7 +169,7 @@ def run_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_topic(spark, messages_topic(tables_dir), streaming=True)
     out = os.path.join(work, "delivered")
     run_batches(stream, record_deliveries(out), os.path.join(work, "progress"))
-    return spark.read.parquet(out).select(*MESSAGE_ID, "batch_id")
+    return spark.read.parquet(os.path.join(out, "batch-*")).select(*MESSAGE_ID, F.col("batch_id").cast("bigint"))
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_topic(spark, topic, streaming=True, starting_offsets=resume)
     out = os.path.join(work, "delivered")
     run_batches(stream, record_deliveries(out), os.path.join(work, "progress"))
-    delivered = spark.read.parquet(out)
+    delivered = spark.read.parquet(os.path.join(out, "batch-*"))
     pending = commits.where(F.col("committed_at").isNull()).select(
         F.col("topic").alias("_t"), F.col("partition").alias("_p"), "start_offset", "end_offset"
     )

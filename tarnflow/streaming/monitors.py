@@ -60,6 +60,6 @@ def record_deliveries(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select("topic", "partition", "offset", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
             "overwrite"
-        ).parquet(os.path.join(path, f"batch_id={batch_id}"))
+        ).parquet(os.path.join(path, f"batch-{batch_id:010d}"))
 
     return sink
