@@ -76,7 +76,32 @@ FROM footpath_messages
 """
 
 
+LIST_WORKBOOKS = """
+SELECT path, reason = 'read' AS selected, reason
+FROM (SELECT path,
+             CASE WHEN NOT starts_with(path, 'file:/landing/footpaths/')
+                       OR contains(substr(path, 25), '/') THEN 'subfolder'
+                  WHEN NOT ends_with(name, '.xlsx') THEN 'extension'
+                  WHEN starts_with(name, '.') THEN 'hidden'
+                  WHEN starts_with(name, '~$') THEN 'lock_file'
+                  ELSE 'read' END AS reason
+      FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM workbook_files) f) r
+"""
+
+DEDUPE_WITHIN_HOUR = """
+SELECT m.topic, m."partition", m."offset" FROM footpath_messages m
+WHERE m.value IS NULL OR octet_length(m.value) = 0 OR NOT EXISTS (
+  SELECT 1 FROM footpath_messages e
+  WHERE e.value = m.value
+    AND (e."timestamp" < m."timestamp"
+         OR (e."timestamp" = m."timestamp" AND (e."partition" < m."partition"
+             OR (e."partition" = m."partition" AND e."offset" < m."offset"))))
+    AND epoch_us(m."timestamp") - epoch_us(e."timestamp") <= 3600000000)
+"""
+
 QUERIES = {
+    "list_workbooks": LIST_WORKBOOKS,
+    "dedupe_stream_within_hour": DEDUPE_WITHIN_HOUR,
     "offset_gaps": OFFSET_GAPS,
     "late_messages": LATE_MESSAGES,
     "partition_lag": PARTITION_LAG,

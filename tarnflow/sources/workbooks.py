@@ -52,11 +52,23 @@ def selected_files(files: DataFrame, folder: str = LANDING_FOLDER) -> DataFrame:
     return files.join(chosen, "path", "left_semi")
 
 
+# Cells per Arrow batch handed back to Spark: a large sheet streams out in
+# bounded pieces instead of one block.
+CELLS_PER_BATCH = 100_000
+_CELL_COLUMNS = ["path", "sheet_row", "position", "kind", "value"]
+
+
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = [(path, r, c, k, v) for r, c, k, v in read_cells(bytes(content))]
-            yield pd.DataFrame(rows, columns=["path", "sheet_row", "position", "kind", "value"])
+            rows = []
+            for r, c, k, v in read_cells(bytes(content)):
+                rows.append((path, r, c, k, v))
+                if len(rows) >= CELLS_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
 
 
 def raw_cells(files: DataFrame, spread: bool = True) -> DataFrame:
