@@ -154,16 +154,15 @@ def _cell_json(kind: Column, value: Column) -> Column:
     )
 
 
-def combined_rows(cells_df: DataFrame, names: Sequence[str]) -> DataFrame:
+def combined_rows(cells_df: DataFrame, names: Sequence[str], all_names: Sequence[str] | None = None) -> DataFrame:
     """One row per sheet row holding a non-missing cell: path, sheet_row and
     ``value``, a JSON object over ``names`` (missing cells as null, numbers as
-    numbers, text as strings)."""
-    keep = cells_df.where(F.col("column_name").isin(*names)) if names else cells_df.limit(0)
-    rows = cells_df.select("path", "sheet_row").distinct()
-    wide = keep.groupBy("path", "sheet_row").pivot("column_name", list(names)).agg(
+    numbers, text as strings). The pivot runs over ``all_names`` (default
+    ``names``), so a row whose only cells are in a dropped column is kept."""
+    pivot_names = list(all_names if all_names is not None else names)
+    wide = cells_df.groupBy("path", "sheet_row").pivot("column_name", pivot_names).agg(
         F.first(_cell_json(F.col("kind"), F.col("value")))
     )
-    wide = rows.join(wide, ["path", "sheet_row"], "left")
     obj = F.create_map(*[x for n in names for x in (F.lit(n), F.col(f"`{n}`"))])
     return wide.select("path", "sheet_row", F.to_json(obj).alias("value"))
 

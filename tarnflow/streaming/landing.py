@@ -23,7 +23,7 @@ def encoded_rows(files: DataFrame, drop=(BLANK_COLUMN,), strict: bool = True) ->
     cells = W.cells(files)
     names = W.column_names(cells)
     keep = W.drop_columns(names, drop, strict=strict)
-    return W.combined_rows(cells, keep)
+    return W.combined_rows(cells, keep, names)
 
 
 def publish_rows(rows: DataFrame, topic: Topic) -> None:
