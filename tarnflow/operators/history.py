@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions import records as R
 from tarnflow.operators.keys import first_per_key
 from tarnflow.schema import MESSAGE_ORDER, NON_KEY_FIELDS, RECORD_FIELDS
+from tarnflow.session import checkpoint_root
 
 # Width of a time chunk of the two-level scan, in microseconds (one minute).
 CHUNK_MICROS = 60_000_000
@@ -28,7 +29,11 @@ def _record(fields=NON_KEY_FIELDS) -> Column:
 def key_version_history(messages: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """One row per (osm_id, version): a version is a run of consecutive
     messages (by timestamp, partition, offset) whose ten non-key fields are
-    identical; returning to an older state starts a new version."""
+    identical; returning to an older state starts a new version.
+
+    Messages are read once: inside each (id, chunk) group a window numbers the
+    runs, and one aggregation reduces the messages to runs. Everything after
+    that works on runs and chunks, which are few compared with messages."""
     d = R.decode_messages(messages, normalize=True, keep=("topic", "partition", "offset", "timestamp"))
     m = d.where(F.col("osm_id").isNotNull()).select(
         "osm_id",
@@ -40,17 +45,25 @@ def key_version_history(messages: DataFrame, chunk_micros: int = CHUNK_MICROS) -
         F.floor(F.unix_micros("timestamp") / F.lit(chunk_micros)).alias("_chunk"),
     )
     order = [F.col(c) for c in MESSAGE_ORDER]
+    pos = F.struct(*order)
     w1 = Window.partitionBy("osm_id", "_chunk").orderBy(*order)
     prev = F.lag("rec").over(w1)
     changed = F.when(prev.isNull(), F.lit(0)).when(~F.col("rec").eqNullSafe(prev), F.lit(1)).otherwise(F.lit(0))
     level1 = m.withColumn("_chg", changed).withColumn(
         "_local", F.sum("_chg").over(w1.rowsBetween(Window.unboundedPreceding, 0))
     )
-    pos = F.struct(*order)
-    chunks = level1.groupBy("osm_id", "_chunk").agg(
-        F.min_by("rec", pos).alias("_first"),
-        F.max_by("rec", pos).alias("_last"),
-        F.sum("_chg").alias("_inner"),
+    # Runs inside a chunk: identical records, numbered 0, 1, ... by _local.
+    runs = level1.groupBy("osm_id", "_chunk", "_local").agg(
+        F.first("rec").alias("rec"), F.min(pos).alias("_f"), F.count(F.lit(1)).alias("messages")
+    )
+    # Runs feed two branches below; a reliable checkpoint (in the session's
+    # shared checkpoint folder) makes the message pass run once.
+    checkpoint_root(messages.sparkSession)
+    runs = runs.checkpoint()
+    chunks = runs.groupBy("osm_id", "_chunk").agg(
+        F.min_by("rec", "_local").alias("_first"),
+        F.max_by("rec", "_local").alias("_last"),
+        F.max("_local").alias("_inner"),
     )
     w2 = Window.partitionBy("osm_id").orderBy("_chunk")
     prev_last = F.lag("_last").over(w2)
@@ -60,18 +73,19 @@ def key_version_history(messages: DataFrame, chunk_micros: int = CHUNK_MICROS) -
         "_base",
         F.coalesce(F.sum("_total").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("_starts"),
     ).select("osm_id", "_chunk", "_base")
-    versions = level1.join(chunks, ["osm_id", "_chunk"]).withColumn(
+    versions = runs.join(chunks, ["osm_id", "_chunk"]).withColumn(
         "version", (F.col("_base") + F.col("_local")).cast("int")
     )
+    # A version that spans chunks is made of several runs.
     return versions.groupBy("osm_id", "version").agg(
-        F.min(F.struct(*order)).alias("_f"), F.count(F.lit(1)).alias("messages")
+        F.min("_f").alias("_f"), F.sum("messages").alias("messages")
     ).select(
         "osm_id",
         "version",
         F.col("_f.partition").alias("first_partition"),
         F.col("_f.offset").alias("first_offset"),
         F.col("_f.timestamp").alias("first_timestamp"),
-        "messages",
+        F.col("messages").cast("bigint").alias("messages"),
     )
 
 
