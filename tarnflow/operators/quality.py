@@ -187,3 +187,36 @@ def key_frequency(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("n").alias("_total"))
     shares = with_scalar(counts, total).select("osm_id", (F.col("n") / F.col("_total")).alias("share"))
     return shares.where(F.col("share") >= min_share)
+
+
+CATEGORY_FIELDS = ("osm_type", "surface", "highway", "tunnel", "bridge", "geom_type")
+
+
+def _category_counts(df: DataFrame, name: str) -> DataFrame:
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("variant")) for f in CATEGORY_FIELDS])).alias("p")
+    ).select("p.field", "p.variant")
+    return pairs.where(F.col("variant").isNotNull()).groupBy("field", "variant").agg(F.count(F.lit(1)).alias(name))
+
+
+def category_variants(messages: DataFrame, table: DataFrame) -> DataFrame:
+    """Category values that differ only by case or surrounding spaces (e.g.
+    'Paving_Stones', ' asphalt'), with how often each spelling occurs in the
+    topic (normalized decode) and in the table. Only canonical forms (lower
+    case, trimmed) with two or more spellings are listed: the input for a
+    cleaning map."""
+    topic = _category_counts(R.decode_messages(messages, normalize=True, keep=()), "topic_messages")
+    rows = _category_counts(table, "table_rows")
+    both = topic.join(rows, ["field", "variant"], "full_outer").withColumn("canonical", F.lower(F.trim("variant")))
+    spellings = Window.partitionBy("field", "canonical")
+    return (
+        both.withColumn("_n", F.count(F.lit(1)).over(spellings))
+        .where(F.col("_n") >= 2)
+        .select(
+            "field",
+            "canonical",
+            "variant",
+            F.coalesce("topic_messages", F.lit(0)).cast("bigint").alias("topic_messages"),
+            F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
+        )
+    )

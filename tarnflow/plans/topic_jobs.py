@@ -166,3 +166,7 @@ def dedupe_within_hour(spark, tables_dir):
     from tarnflow.operators.dedupe import drop_repeats_within
 
     return drop_repeats_within(_messages(spark, tables_dir), window_micros=3_600_000_000).select(*MESSAGE_ID)
+
+
+def category_variants(spark, tables_dir):
+    return quality.category_variants(_messages(spark, tables_dir), read_table(spark, tables_dir, "walkway_loaded"))

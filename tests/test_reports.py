@@ -229,3 +229,25 @@ def test_csv_round_trip(spark, folder, msgs):
     got = Counter(key(tuple(r)) for r in rows)
     want = Counter(key(tuple(m["strict"][f] for f in FIELDS)) for m in msgs)
     assert got == want
+
+
+def test_category_variants(spark, folder, msgs, table):
+    fields = ("osm_type", "surface", "highway", "tunnel", "bridge", "geom_type")
+    topic, rows = Counter(), Counter()
+    for m in msgs:
+        for f in fields:
+            if m["norm"][f] is not None:
+                topic[(f, m["norm"][f])] += 1
+    for r in table:
+        for f in fields:
+            if r[f] is not None:
+                rows[(f, r[f])] += 1
+    spellings = defaultdict(set)
+    for f, v in set(topic) | set(rows):
+        spellings[(f, v.strip(" ").lower())].add(v)
+    want = {
+        (f, c, v): (topic[(f, v)], rows[(f, v)])
+        for (f, c), vs in spellings.items() if len(vs) >= 2 for v in vs
+    }
+    got = {(r.field, r.canonical, r.variant): (r.topic_messages, r.table_rows) for r in topic_jobs.category_variants(spark, folder).collect()}
+    assert got == want
