@@ -30,3 +30,17 @@ def write_topic(df: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> None:
         writer.option("topic", topic.name).save()
         return
     out.withColumn("topic", F.lit(topic.name)).write.mode("append").parquet(topic.path)
+
+
+def publish_bounded(
+    df: DataFrame, topic: Topic, max_rows: int | None = None, order_by: Sequence[str] = (), extra: Sequence[str] = ()
+) -> None:
+    """Publish rows with ``key`` and ``value``; with ``max_rows`` only the first
+    rows in ``order_by`` order (Spark keeps a per-task top-n, not a full sort).
+    For a wall-clock budget over arriving files see
+    :func:`tarnflow.streaming.landing.publish_for`."""
+    if max_rows is not None:
+        if not order_by:
+            raise ValueError("a row budget needs an order")
+        df = df.orderBy(*order_by).limit(max_rows)
+    write_topic(df, topic, extra=extra)

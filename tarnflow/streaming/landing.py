@@ -26,16 +26,20 @@ def encoded_rows(files: DataFrame, drop=(BLANK_COLUMN,), strict: bool = True) ->
     return W.combined_rows(cells, keep, names)
 
 
-def publish_rows(rows: DataFrame, topic: Topic) -> None:
-    """Publish encoded rows as keyless messages; the source path and sheet row
-    travel along on a folder topic."""
-    msgs = rows.select(
+def as_messages(rows: DataFrame) -> DataFrame:
+    """Encoded rows as keyless messages, carrying their path and sheet row."""
+    return rows.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
         "path",
         "sheet_row",
     )
-    write_topic(msgs, topic, extra=("path", "sheet_row"))
+
+
+def publish_rows(rows: DataFrame, topic: Topic) -> None:
+    """Publish encoded rows as keyless messages; the source path and sheet row
+    travel along on a folder topic."""
+    write_topic(as_messages(rows), topic, extra=("path", "sheet_row"))
 
 
 def watch_landing_folder(
