@@ -266,3 +266,13 @@ def messages_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_topic(spark, messages_topic(tables_dir), streaming=True)
     run_hourly_counts(stream, path, os.path.join(work, "progress")).awaitTermination()
     return read_hourly_counts(spark, path)
+
+
+def dedupe_stream_within_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic stream without payloads repeated within an hour; the kept messages."""
+    from tarnflow.streaming.dedupe import dedupe_stream
+
+    work = new_work_dir(spark, "dedupe")
+    stream = read_topic(spark, messages_topic(tables_dir), streaming=True)
+    rf = dedupe_stream(stream, os.path.join(work, "state"), os.path.join(work, "progress"))
+    return rf.kept.read().select(*MESSAGE_ID)

@@ -126,3 +126,26 @@ def test_skip_and_quarantine_policies(spark, scratch, topic, policy):
         assert all("failed" in r.error for r in logged)
     else:
         assert logged == []
+
+
+def test_stream_dedupe_matches_batch_across_batches(spark, data_dir, scratch):
+    """The topic arrives day by day (by each partition's running maximum
+    timestamp, so late messages come with the day they were sent in); the
+    streamed result equals the one-pass result."""
+    from pyspark.sql import Window
+
+    from tarnflow.operators.dedupe import drop_repeats_within
+    from tarnflow.streaming.dedupe import dedupe_stream
+
+    msgs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "footpath_messages.parquet"))
+    w = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    arrived = msgs.withColumn("_day", F.floor(F.unix_micros(F.max("timestamp").over(w)) / F.lit(86_400_000_000)))
+    folder = os.path.join(scratch, "topic")
+    for i, r in enumerate(arrived.select("_day").distinct().orderBy("_day").collect()):
+        arrived.where(F.col("_day") == r._day).drop("_day").coalesce(1).write.parquet(os.path.join(folder, f"d{i:03d}"))
+    topic = Topic(path=folder + "/*")
+    stream = read_topic(spark, topic, streaming=True, max_files_per_trigger=5)
+    rf = dedupe_stream(stream, os.path.join(scratch, "state"), os.path.join(scratch, "ck"))
+    got = {tuple(r) for r in rf.kept.read().select("topic", "partition", "offset").collect()}
+    want = {tuple(r) for r in drop_repeats_within(msgs, 3_600_000_000).select("topic", "partition", "offset").collect()}
+    assert got == want
