@@ -221,15 +221,3 @@ def quarantine_reason(value: str = "value") -> Column:
 def type_error_flags() -> list[Column]:
     """One boolean per record field: present with a value of the wrong JSON kind."""
     return [wrong_kind(f, F.col(kind_column(f)), F.col("_v")[f]).alias(f) for f in RECORD_FIELDS]
-
-
-__all__ = [
-    "decode_messages",
-    "decode_text",
-    "quarantine_reason",
-    "record_columns",
-    "type_error_flags",
-    "unreadable_reason",
-    "with_parsed",
-    "TEXT_FIELDS",
-]

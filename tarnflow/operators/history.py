@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions import records as R
-from tarnflow.operators.keys import first_per_key
 from tarnflow.schema import MESSAGE_ORDER, NON_KEY_FIELDS, RECORD_FIELDS
 from tarnflow.session import checkpoint_root
 
@@ -120,6 +119,3 @@ def reconcile(messages: DataFrame, table: DataFrame) -> DataFrame:
         .otherwise(F.lit("differs"))
     )
     return j.select("osm_id", status.alias("status"))
-
-
-__all__ = ["first_per_key", "key_version_history", "latest_records", "reconcile"]

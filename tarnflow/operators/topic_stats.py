@@ -142,11 +142,6 @@ def invalid_utf8_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def hour_start(ts: str = "timestamp"):
-    """Start of the UTC hour holding ``ts``, independent of the session time zone."""
-    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-
-
 def utc_day(ts: str = "timestamp"):
     """UTC calendar date of ``ts``, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))

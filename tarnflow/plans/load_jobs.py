@@ -172,15 +172,18 @@ def run_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "batch-*")).select(*MESSAGE_ID, F.col("batch_id").cast("bigint"))
 
 
-def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, tolerate_loss: bool = False) -> DataFrame:
     """Restart from the stopped run's progress log: per partition from the end
     of its last committed batch (or the earliest offset), flagging messages
-    that an uncommitted batch had already planned."""
-    from tarnflow.operators.topic_stats import committed_progress
+    that an uncommitted batch had already planned. Refuses to resume when
+    messages after the recorded progress are already gone from the topic,
+    unless ``tolerate_loss``."""
+    from tarnflow.operators.topic_stats import assert_no_data_loss, committed_progress, data_loss_check
 
     work = new_work_dir(spark, "resume")
     commits = read_table(spark, tables_dir, "stream_commits")
     topic = messages_topic(tables_dir)
+    assert_no_data_loss(data_loss_check(read_topic(spark, topic, streaming=False), commits), tolerate_loss)
     # One row per topic partition: the offsets the restarted stream begins at.
     resume = {r.partition: r.resume_offset for r in committed_progress(commits).where(
         F.col("topic") == topic.name).collect()}
