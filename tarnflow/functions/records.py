@@ -28,6 +28,7 @@ Two decodings are offered:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -147,6 +148,21 @@ def wrong_kind(field: str, k: Column, v: Column) -> Column:
 # --- DataFrame-level decoding -----------------------------------------------
 
 
+def _observed(df: DataFrame) -> DataFrame:
+    """Count parsed and malformed payloads as observed metrics of the query.
+
+    The metrics node also keeps the parse in one place: Spark pushes row
+    filters through projections by copying the projected expressions into
+    the filter, which for a filter on decoded fields would parse the payload
+    again for every field it names. Filters are not pushed through an
+    observation, so each payload is parsed once."""
+    return df.observe(
+        f"payload_decode_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.col("_v")[MALFORMED]).alias("malformed"),
+    )
+
+
 def with_parsed(df: DataFrame, value: str = "value", strings: bool = False) -> DataFrame:
     """Add ``text`` (valid UTF-8 payload or null), ``_v`` (variant parse), the
     JSON kind of every field (``_k_<field>``) and, when ``strings`` is set,
@@ -157,7 +173,8 @@ def with_parsed(df: DataFrame, value: str = "value", strings: bool = False) -> D
     if strings:
         cols.append(parse_strings(F.col("text")).alias("_s"))
     out = out.select("*", *cols)
-    return out.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
+    out = out.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
+    return _observed(out)
 
 
 def record_columns(normalize: bool) -> list[Column]:
@@ -208,7 +225,7 @@ def decode_text(df: DataFrame, text: str, normalize: bool = False, keep: Sequenc
     if not normalize:
         parsed = parsed.withColumn("_s", parse_strings(F.col(text)))
     parsed = parsed.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
-    return parsed.select(*keep, *record_columns(normalize))
+    return _observed(parsed).select(*keep, *record_columns(normalize))
 
 
 def quarantine_reason(value: str = "value") -> Column:

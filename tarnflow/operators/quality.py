@@ -101,10 +101,11 @@ def column_profile(messages: DataFrame) -> DataFrame:
     return out
 
 
-def _readable(messages: DataFrame) -> DataFrame:
+def _readable(messages: DataFrame, strings: bool = False) -> DataFrame:
     """Messages whose payload is valid UTF-8 holding exactly one JSON object,
-    with ``text`` and the variant parse ``_v``."""
-    p = R.with_parsed(messages)
+    with ``text``, the variant parse ``_v`` and, with ``strings``, the text
+    parse ``_s``."""
+    p = R.with_parsed(messages, strings=strings)
     return p.where(R.unreadable_reason().isNull())
 
 
@@ -133,9 +134,9 @@ def unknown_fields_report(messages: DataFrame) -> DataFrame:
 
 def key_overflow_messages(messages: DataFrame) -> DataFrame:
     """Readable messages whose id is a JSON integer outside the 32-bit range."""
-    r = _readable(messages).withColumn("_id", F.col("_v")["osm_id"])
-    kind = F.schema_of_variant(F.col("_id"))
-    written = F.from_json(F.col("text"), "struct<osm_id: string>")["osm_id"]
+    r = _readable(messages, strings=True).withColumn("_id", F.col("_v")["osm_id"])
+    kind = F.col(R.kind_column("osm_id"))
+    written = F.col("_s")["osm_id"]
     integer_token = (kind == "BIGINT") | (kind.startswith("DECIMAL") & written.rlike(r"^-?[0-9]+$"))
     big = F.coalesce(F.try_variant_get(F.col("_id"), "$", "bigint"), written.try_cast("bigint"))
     out = r.where(integer_token).select(*MESSAGE_ID, big.alias("osm_id"), written.alias("_w"))
