@@ -219,15 +219,6 @@ def decode_messages(
     return parsed.select(*keep, *record_columns(normalize), *extra)
 
 
-def decode_text(df: DataFrame, text: str, normalize: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """Decode a column that already holds JSON text."""
-    parsed = df.withColumn("_v", parse_variant(F.col(text)))
-    if not normalize:
-        parsed = parsed.withColumn("_s", parse_strings(F.col(text)))
-    parsed = parsed.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
-    return _observed(parsed).select(*keep, *record_columns(normalize))
-
-
 def quarantine_reason(value: str = "value") -> Column:
     """First failing rule for a message to become a keyed record: null_value,
     invalid_utf8, malformed_json, null_key; null when it passes. Needs
