@@ -149,3 +149,17 @@ def test_stream_dedupe_matches_batch_across_batches(spark, data_dir, scratch):
     got = {tuple(r) for r in rf.kept.read().select("topic", "partition", "offset").collect()}
     want = {tuple(r) for r in drop_repeats_within(msgs, 3_600_000_000).select("topic", "partition", "offset").collect()}
     assert got == want
+
+
+def test_archive_and_hourly_counts_survive_restart(spark, scratch, topic):
+    from tarnflow.sinks.files import archive_topic
+    from tarnflow.streaming.monitors import read_hourly_counts, run_hourly_counts
+
+    arch, hourly = os.path.join(scratch, "archive"), os.path.join(scratch, "hourly")
+    for _ in range(2):  # the second run restarts on the same progress
+        archive_topic(_stream(spark, topic), arch, os.path.join(scratch, "ck-archive")).awaitTermination()
+        run_hourly_counts(_stream(spark, topic), hourly, os.path.join(scratch, "ck-hourly")).awaitTermination()
+    archived = spark.read.parquet(arch).collect()
+    assert len(archived) == 6 and {str(r.date) for r in archived} == {"2026-05-04"}
+    counts = {r.window_start.hour: (r.messages, r.payload_bytes) for r in read_hourly_counts(spark, hourly).collect()}
+    assert {h: n for h, (n, _) in counts.items()} == {0: 3, 1: 3}
