@@ -16,13 +16,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     it must be visible to every executor. Only a local-mode session without the
     setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            # DataFrame.checkpoint() writes under the context's folder.
+            sc.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tarnflow-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
