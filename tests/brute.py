@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tests.reference_decode import FIELDS, decode, parse
+from tests.rowwise_decode import FIELDS, decode, parse
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 NON_KEY = FIELDS[1:]
@@ -88,7 +88,7 @@ def upsert(msgs, table: list[dict]) -> dict[int, tuple]:
 
 
 def f32(x):
-    from tests.reference_decode import f32 as _f
+    from tests.rowwise_decode import f32 as _f
 
     return None if x is None else _f(x)
 

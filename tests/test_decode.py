@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.functions import records as R
-from tests.reference_decode import FIELDS, decode
+from tests.rowwise_decode import FIELDS, decode
 
 CASES = [
     # Made-up payloads covering the decoding rules.

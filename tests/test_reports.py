@@ -9,7 +9,7 @@ import pytest
 
 from tarnflow.plans import load_jobs, topic_jobs
 from tests import brute
-from tests.reference_decode import FIELDS, parse
+from tests.rowwise_decode import FIELDS, parse
 
 
 @pytest.fixture(scope="module")

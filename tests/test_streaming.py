@@ -33,6 +33,7 @@ def topic(spark, scratch):
     earlier timestamp than its copy in file 1."""
     folder = os.path.join(scratch, "topic")
     _write(spark, folder, "f1", [_msg(0, 0, {"osm_id": 7, "surface": "mud"}, 50), _msg(0, 1, {"osm_id": 8}, 51)])
+    # Made up: a truncated payload and a null one.
     _write(spark, folder, "f2", [_msg(1, 0, {"osm_id": 7, "surface": "sand"}, 10), _msg(1, 1, b"{broken", 60)])
     _write(spark, folder, "f3", [_msg(0, 2, {"osm_id": 9.0, "layer": -1.0}, 70), _msg(0, 3, None, 71)])
     return Topic(path=folder + "/*")

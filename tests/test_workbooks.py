@@ -52,6 +52,7 @@ def files(spark):
         ("notes.csv", b"osm_id\n1\n"),
         ("UPPER.XLSX", base),
         ("sub/c.xlsx", base),
+        # Made up: a truncated zip and a lock file's bytes.
         (".hidden.xlsx", b"PK\x03\x04broken"),
         ("~$base.xlsx", b"\x0block"),
     ])
@@ -156,6 +157,7 @@ def test_strict_drop_needs_the_column(spark):
 
 
 def test_unreadable_selected_file_fails(spark):
+    # Made up: bytes that start like a zip but are not one.
     files = _files(spark, [("bad.xlsx", b"PK\x03\x04 not a zip")])
     with pytest.raises(Exception):
         W.cells(W.selected_files(files)).collect()
