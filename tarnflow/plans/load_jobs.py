@@ -24,7 +24,13 @@ from tarnflow.sinks.topic_writer import encode_json, write_topic
 from tarnflow.sources.topic import Topic, read_topic
 from tarnflow.streaming.batches import guarded, recorded_batches, run_batches
 from tarnflow.streaming.ingest import KeyedLoader, ingest_topic
-from tarnflow.streaming.monitors import read_hourly_counts, record_deliveries, run_hourly_counts
+from tarnflow.streaming.monitors import (
+    drain_hourly_counts,
+    query_watermark_micros,
+    read_hourly_counts,
+    record_deliveries,
+    run_hourly_counts,
+)
 
 
 def _target(spark: SparkSession, tables_dir: str, work: str) -> KeyedTable:
@@ -263,11 +269,14 @@ def archive_topic_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming hourly message and byte counts; the final count per hour."""
+    """Streaming hourly message and byte counts, each hour emitted once final;
+    the bounded run is drained at the end. Returns the count per hour."""
     work = new_work_dir(spark, "hourly")
     path = os.path.join(work, "hourly")
-    stream = read_topic(spark, messages_topic(tables_dir), streaming=True)
-    run_hourly_counts(stream, path, os.path.join(work, "progress")).awaitTermination()
+    topic = messages_topic(tables_dir)
+    query = run_hourly_counts(read_topic(spark, topic, streaming=True), path, os.path.join(work, "progress"))
+    query.awaitTermination()
+    drain_hourly_counts(read_topic(spark, topic, streaming=False), path, query_watermark_micros(query), "0")
     return read_hourly_counts(spark, path)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,30 +30,64 @@ def hourly_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def run_hourly_counts(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the hourly counts in ``path``. Each micro-batch appends the hours
-    whose counts changed, tagged with its batch id; the current count of an
-    hour is its row with the highest batch id (see :func:`read_hourly_counts`).
-    State and progress live in ``checkpoint``, so a restart neither loses nor
-    double-counts; a re-run batch writes the same rows again under the same id.
-    Hours behind the watermark are final and leave the state."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-
-    writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
+    """Write each hour's counts to ``path/final`` once the watermark has passed
+    the hour (append mode; the file sink's commit log makes a restart neither
+    lose nor repeat an hour). State for final hours is dropped."""
+    writer = (
+        hourly_counts(stream)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(os.path.join(path, "final"))
+
+
+def query_watermark_micros(query: StreamingQuery) -> int | None:
+    """The event-time watermark a finished or running query last reported."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    ts = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+    return int(ts.timestamp() * 1_000_000)
+
+
+def drain_hourly_counts(messages: DataFrame, path: str, watermark_micros: int | None, run_id: str) -> None:
+    """Close a bounded run: count the hours the watermark has not passed yet
+    (the source has nothing more to deliver) from ``messages`` and keep them as
+    this run's tail, ``path/tail/run=<run_id>``. Hours that a later run of the
+    stream finalises take precedence over the tail when reading."""
+    hour = 3_600_000_000
+    tail = messages
+    if watermark_micros is not None:
+        start = (watermark_micros // hour) * hour
+        tail = messages.where(F.unix_micros("timestamp") >= F.lit(start))
+    counts = tail.groupBy(F.window("timestamp", "1 hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"),
+    )
+    counts.select(F.col("window.start").alias("window_start"), "messages", "payload_bytes").write.mode(
+        "errorifexists"
+    ).parquet(os.path.join(path, "tail", f"run={run_id}"))
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The current count per hour from the folder kept by :func:`run_hourly_counts`."""
-    rows = spark.read.parquet(path)
-    return rows.groupBy("window_start").agg(
-        F.max_by(F.struct("messages", "payload_bytes"), "batch_id").alias("_c")
-    ).select("window_start", "_c.messages", "_c.payload_bytes")
+    """Counts per hour: final hours, then the latest run's tail for the rest."""
+    schema = "window_start timestamp, messages bigint, payload_bytes bigint"
+    try:
+        final = spark.read.schema(schema).parquet(os.path.join(path, "final"))
+    except AnalysisException:
+        final = spark.createDataFrame([], schema)
+    try:
+        tails = spark.read.parquet(os.path.join(path, "tail"))
+        latest = tails.agg(F.max("run").alias("run"))
+        tail = tails.join(latest, "run", "left_semi").select("window_start", "messages", "payload_bytes")
+        tail = tail.join(final.select("window_start"), "window_start", "left_anti")
+    except AnalysisException:
+        return final
+    return final.unionByName(tail)
 
 
 def record_deliveries(path: str):

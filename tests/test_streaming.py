@@ -154,12 +154,19 @@ def test_stream_dedupe_matches_batch_across_batches(spark, data_dir, scratch):
 
 def test_archive_and_hourly_counts_survive_restart(spark, scratch, topic):
     from tarnflow.sinks.files import archive_topic
-    from tarnflow.streaming.monitors import read_hourly_counts, run_hourly_counts
+    from tarnflow.streaming.monitors import (
+        drain_hourly_counts,
+        query_watermark_micros,
+        read_hourly_counts,
+        run_hourly_counts,
+    )
 
     arch, hourly = os.path.join(scratch, "archive"), os.path.join(scratch, "hourly")
-    for _ in range(2):  # the second run restarts on the same progress
+    for run in range(2):  # the second run restarts on the same progress
         archive_topic(_stream(spark, topic), arch, os.path.join(scratch, "ck-archive")).awaitTermination()
-        run_hourly_counts(_stream(spark, topic), hourly, os.path.join(scratch, "ck-hourly")).awaitTermination()
+        q = run_hourly_counts(_stream(spark, topic), hourly, os.path.join(scratch, "ck-hourly"))
+        q.awaitTermination()
+        drain_hourly_counts(read_topic(spark, topic, streaming=False), hourly, query_watermark_micros(q), str(run))
     archived = spark.read.parquet(arch).collect()
     assert len(archived) == 6 and {str(r.date) for r in archived} == {"2026-05-04"}
     counts = {r.window_start.hour: (r.messages, r.payload_bytes) for r in read_hourly_counts(spark, hourly).collect()}
