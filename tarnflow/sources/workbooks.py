@@ -167,6 +167,16 @@ def combined_rows(cells_df: DataFrame, names: Sequence[str], all_names: Sequence
     return wide.select("path", "sheet_row", F.to_json(obj).alias("value"))
 
 
+def wide_rows(cells_df: DataFrame, names: Sequence[str], all_names: Sequence[str] | None = None) -> DataFrame:
+    """The combined rows as a table: path, sheet_row and one STRING column per
+    name in ``names`` holding the cell text (numbers in shortest decimal form,
+    missing cells null). The pivot runs over ``all_names`` (default ``names``)
+    so rows whose only cells are in a dropped column are kept."""
+    pivot_names = list(all_names if all_names is not None else names)
+    wide = cells_df.groupBy("path", "sheet_row").pivot("column_name", pivot_names).agg(F.first("value"))
+    return wide.select("path", "sheet_row", *[F.col(f"`{n}`").alias(n) for n in names])
+
+
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """List a landing folder with Spark's binary-file source (not recursive)."""
     return spark.read.format("binaryFile").load(folder)
