@@ -171,3 +171,17 @@ def test_archive_and_hourly_counts_survive_restart(spark, scratch, topic):
     assert len(archived) == 6 and {str(r.date) for r in archived} == {"2026-05-04"}
     counts = {r.window_start.hour: (r.messages, r.payload_bytes) for r in read_hourly_counts(spark, hourly).collect()}
     assert {h: n for h, (n, _) in counts.items()} == {0: 3, 1: 3}
+
+
+def test_upsert_replay_changes_nothing(spark, scratch, topic):
+    table = KeyedTable(spark, os.path.join(scratch, "walkway"))
+    table.ensure()
+    table.seed(spark.createDataFrame([(8, "way", "old")], "osm_id bigint, osm_type string, surface string"))
+    loader = KeyedLoader(table, os.path.join(scratch, "stage"), keep="last")
+    run_batches(_stream(spark, topic), loader.load, os.path.join(scratch, "ck1"))
+    rows = {r.osm_id: r for r in table.read().collect()}
+    assert rows[7].surface == "mud"  # the latest message wins though it arrived first
+    assert rows[8].osm_type is None and rows[8].surface is None  # replaced entirely
+    before = sorted(map(tuple, table.read().collect()))
+    run_batches(_stream(spark, topic), loader.load, os.path.join(scratch, "ck2"))
+    assert sorted(map(tuple, table.read().collect())) == before
