@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.xlsx import read_cells
+from tarnflow.session import checkpoint_root
 
 LANDING_FOLDER = "file:/landing/footpaths/"
 
@@ -81,6 +82,14 @@ def raw_cells(files: DataFrame, spread: bool = True) -> DataFrame:
     return src.mapInPandas(_parse, CELL_SCHEMA)
 
 
+def parsed_cells(files: DataFrame) -> DataFrame:
+    """:func:`raw_cells`, parsed once and kept as a reliable checkpoint in the
+    session's shared checkpoint folder: header naming, data cells and the
+    combined rows all read it, and the Python parse is the costly step."""
+    checkpoint_root(files.sparkSession)
+    return raw_cells(files).checkpoint()
+
+
 def is_missing(kind: Column, value: Column) -> Column:
     return value.isNull() | (value == "") | ((kind == "text") & value.isin(*MISSING_TEXTS))
 
@@ -108,10 +117,11 @@ def headers(cells: DataFrame) -> DataFrame:
     return named.select("path", "position", "header", "column_name")
 
 
-def cells(files: DataFrame) -> DataFrame:
+def cells(files: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """One row per non-missing data cell (sheet rows 2 and below) with its
-    column name: path, sheet_row, position, column_name, kind, value."""
-    raw = raw_cells(files)
+    column name: path, sheet_row, position, column_name, kind, value.
+    ``raw`` may pass cells already parsed by :func:`parsed_cells`."""
+    raw = parsed_cells(files) if raw is None else raw
     data = raw.where((F.col("sheet_row") >= 2) & ~is_missing(F.col("kind"), F.col("value")))
     names = headers(raw)
     return data.join(names.select("path", "position", "column_name"), ["path", "position"])
