@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions import records as R
 from tarnflow.schema import MESSAGE_ORDER, NON_KEY_FIELDS, RECORD_FIELDS
-from tarnflow.session import checkpoint_root
+from tarnflow.session import materialize
 
 # Width of a time chunk of the two-level scan, in microseconds (one minute).
 CHUNK_MICROS = 60_000_000
@@ -55,10 +55,9 @@ def key_version_history(messages: DataFrame, chunk_micros: int = CHUNK_MICROS) -
     runs = level1.groupBy("osm_id", "_chunk", "_local").agg(
         F.first("rec").alias("rec"), F.min(pos).alias("_f"), F.count(F.lit(1)).alias("messages")
     )
-    # Runs feed two branches below; a reliable checkpoint (in the session's
+    # Runs feed two branches below; writing them once (under the session's
     # shared checkpoint folder) makes the message pass run once.
-    checkpoint_root(messages.sparkSession)
-    runs = runs.checkpoint()
+    runs = materialize(runs, "version-runs")
     chunks = runs.groupBy("osm_id", "_chunk").agg(
         F.min_by("rec", "_local").alias("_first"),
         F.max_by("rec", "_local").alias("_last"),

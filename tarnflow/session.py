@@ -48,3 +48,12 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     # without the sort a round-robin repartition needs.
     position = [c for c in ("topic", "partition", "offset") if c in df.columns]
     return df.repartition(cores, *position) if position else df.repartition(cores)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint root and return it read back: a lineage cut that computes the
+    plan a single time (an unpersisted ``checkpoint()`` computes it twice)."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.xlsx import read_cells
-from tarnflow.session import checkpoint_root
+from tarnflow.session import materialize
 
 LANDING_FOLDER = "file:/landing/footpaths/"
 
@@ -83,11 +83,10 @@ def raw_cells(files: DataFrame, spread: bool = True) -> DataFrame:
 
 
 def parsed_cells(files: DataFrame) -> DataFrame:
-    """:func:`raw_cells`, parsed once and kept as a reliable checkpoint in the
-    session's shared checkpoint folder: header naming, data cells and the
-    combined rows all read it, and the Python parse is the costly step."""
-    checkpoint_root(files.sparkSession)
-    return raw_cells(files).checkpoint()
+    """:func:`raw_cells`, parsed once and written under the session's shared
+    checkpoint folder: header naming, data cells and the combined rows all
+    read it, and the Python parse is the costly step."""
+    return materialize(raw_cells(files), "workbook-cells")
 
 
 def is_missing(kind: Column, value: Column) -> Column:
