@@ -1,0 +1,42 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnflow.session import materialize
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node that it reaches, for every node
+    that ``links`` (columns ``a`` and ``b``, in any order, repeats allowed) joins
+    to another one.
+
+    Alternates two steps until nothing changes. The large step ties each node's
+    larger neighbours to its smallest one, the small step ties the smaller ones and
+    the node itself. Both keep the graph connected and make it flatter, until every
+    component is a star around its smallest node. No step holds a node's neighbours
+    together: minima combine before the shuffle, and the joins may be split.
+    """
+    greater, lesser = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    # Every row has a > b.
+    edges = materialize(links.where("a <> b").select(greater, lesser).distinct(), "links")
+    before = _state(edges)
+    while before[0]:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
+        tied = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = materialize(tied.union(least.select("a", F.col("least").alias("b"))).distinct(), "links")
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
