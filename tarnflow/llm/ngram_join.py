@@ -28,7 +28,7 @@ from tarnflow.session import materialize
 
 #: Counters for token frequencies, kept in pieces for adding up. The order of tokens
 #: may be any, so shared counters cost time at most. Use more for a larger corpus.
-COUNTER_BITS, COUNTER_PIECES = 20, 16
+COUNTER_BITS, COUNTER_PIECES = 22, 16
 #: A token counts as frequent from this many times the mean of all counters, plus
 #: this number.
 FREQUENT_TIMES, FREQUENT_PLUS = 2, 64
@@ -36,6 +36,9 @@ FREQUENT_TIMES, FREQUENT_PLUS = 2, 64
 ADDED_AT_ONCE = 128
 #: Bits of the filter that picks the sets needed for verification.
 FILTER_BITS = 23
+#: Longs that hold a set's parity bits: bit k says whether an odd number of its
+#: tokens falls there. Sets differ in at least as many tokens as parity bits.
+PARITY_LONGS = 16
 
 
 def token_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -74,7 +77,8 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes), pa.array(nodes, pa.int64()), empty, empty, pa.nulls(batch.num_rows, pa.binary())], names=names)
         if seen:
             empty, number = pa.nulls(COUNTER_PIECES, pa.int64()), TaskContext.get().partitionId()
-            pieces = [p.tobytes() for p in np.split(counters, COUNTER_PIECES)]
+            # One byte per counter is enough from one task; the sums are wider.
+            pieces = [p.tobytes() for p in np.split(np.minimum(counters, 255).astype(np.uint8), COUNTER_PIECES)]
             yield pa.RecordBatch.from_arrays(
                 [empty, empty, empty, pa.array(range(COUNTER_PIECES), pa.int64()), pa.array([number] * COUNTER_PIECES, pa.int64()), pa.array(pieces, pa.binary())],
                 names=names)
@@ -89,7 +93,8 @@ def total_counters(tables: DataFrame) -> np.ndarray:
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros((1 << COUNTER_BITS) // COUNTER_PIECES, np.uint32)
         for counters in group.column("counters"):
-            total += np.frombuffer(counters.as_buffer(), np.uint32)
+            packed = counters.as_buffer()
+            total += np.frombuffer(packed, np.uint8 if packed.size == len(total) else np.uint32)
         first = group.slice(0, 1)
         return pa.table({"piece": first["piece"], "task": first["task"], "counters": pa.array([total.tobytes()], pa.binary())})
 
@@ -169,8 +174,13 @@ def index_sets(documents: DataFrame, counters: np.ndarray, width: int, percent:
     return map_batches(documents.select("text"), task, "signature long, node long, size int, n_rare int")
 
 
+def parity(tokens: np.ndarray) -> np.ndarray:
+    odd = np.bincount((tokens % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sets_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``tokens`` of the distinct sets in ``nodes``, and of few others:
+    """``node``, ``tokens`` and ``parity`` of the distinct sets in ``nodes``, and of few others:
     a broadcast bit table of fixed size tells the tasks which ones to hand on."""
     bit = F.col("node").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
     pieces = nodes.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
@@ -190,9 +200,12 @@ def sets_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                     nodes.append(node)
                     sets.append(own.view(np.int64))
             if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "tokens"])
+                bits = [parity(own.view(np.uint64)) for own in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                    names=["node", "tokens", "parity"])
 
-    return map_batches(documents.select("text"), task, "node long, tokens array<long>").dropDuplicates(["node"])
+    return map_batches(documents.select("text"), task, "node long, tokens array<long>, parity array<long>").dropDuplicates(["node"])
 
 
 def is_similar(overlap: Column, one: Column, other: Column, percent: int) -> Column:
@@ -209,7 +222,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _remaining_pairs(meetings: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a signature, lie in different components so far, and could
-    be similar by their sizes and the tokens that only they have."""
+    be similar by their sizes, the tokens that only they have, and their parity bits."""
     placed = meetings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     placed = materialize(placed.join(split.select("signature"), "signature").select("signature", "node", "root", "size"), "unsettled")
@@ -223,9 +236,12 @@ def _remaining_pairs(meetings: DataFrame, roots: DataFrame, sets: DataFrame, per
     smallest = placed.groupBy("signature").agg(F.min("size").alias("smallest"))
     placed = placed.join(smallest, "signature").where(
         is_similar(F.col("shareable"), F.col("size"), F.greatest("smallest", "shareable"), percent)).drop("smallest")
-    placed = materialize(placed, "open")
+    bits = sets.select("node", *[F.col("parity")[k].alias(f"bits{k}") for k in range(PARITY_LONGS)])
+    placed = materialize(placed.join(bits, "node"), "open")
     a, b = placed.alias("a"), placed.alias("b")
     possible = is_similar(F.least("a.shareable", "b.shareable"), F.col("a.size"), F.col("b.size"), percent)
+    differing = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(PARITY_LONGS)), F.lit(0))
+    possible &= (100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
     met = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
     return a.join(b, met & possible).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
@@ -244,11 +260,15 @@ def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     counters = total_counters(described.where("piece IS NOT NULL").select("piece", "task", "counters"))
     nodes = described.where("piece IS NULL").select("doc_id", "n_shingles", "node")
 
-    same = Window.partitionBy("signature")
-    central = F.min(F.struct("n_rare", "size", "node")).over(same)
-    index = index_sets(documents, counters, width, percent).withColumns(
-        {"low": F.min("node").over(same), "high": F.max("node").over(same), "central": central})
-    meetings = materialize(index.where("low <> high").select(
+    # Among the sets under a signature, ordered by size, one whose neighbours are
+    # both too small or too large for it has no partner there.
+    by_size = Window.partitionBy("signature").orderBy("size", "node")
+    same = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    index = index_sets(documents, counters, width, percent).withColumns({
+        "low": F.min("node").over(same), "high": F.max("node").over(same), "central": F.min(F.struct("n_rare", "size", "node")).over(same),
+        "smaller": F.lag("size", 1, 0).over(by_size), "larger": F.lead("size", 1, 2**31 - 1).over(by_size)})
+    close = (100 * F.col("smaller") >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.col("larger").cast("long"))
+    meetings = materialize(index.where(close & (F.col("low") != F.col("high"))).select(
         "signature", "node", "size", F.col("central.node").alias("pivot"), F.col("central.size").alias("pivot_size")).distinct(), "meetings")
     sets = materialize(sets_of(documents, meetings.select("node"), width), "compared-sets")
 
