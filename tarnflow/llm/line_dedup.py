@@ -1,7 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared in lower case with everything but letters and digits folded to
-spaces. Each gets a 64-bit SimHash of its words. Two hashes that differ in at most
+Lines are compared by their words: runs of letters and digits, in lower case. Each
+line gets a 64-bit SimHash. Two hashes that differ in at most
 three of their bits agree in two of five blocks at least, so lines meet under the ten
 possible pairs of blocks. Those that meet are verified by edit similarity. Of every
 connected group, the occurrence in the smallest document id stays, and in it the
@@ -20,31 +20,37 @@ from tarnflow.session import materialize
 
 #: Bits in which the SimHashes of near-equal lines may differ.
 MOST_BITS = 3
+#: Up to this many lines (24 bytes each), their places are sent to all tasks that
+#: fetch texts; beyond it, both sides are shuffled.
+BROADCAST_LINES = 500_000
 #: First bit and width of the blocks.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
-def normalized(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def words_of(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def sim_hash(words: Column) -> Column:
-    """Each bit is the majority of that bit over the words' hashes.
+def sim_hashes(lines: DataFrame) -> DataFrame:
+    """``lines`` (doc_id, line_no, words) with ``node``, a hash of the words, and
+    ``sim``, their SimHash: each bit is the majority over the hashes of all pairs of
+    neighbouring words.
 
     Four bits are counted at once, in 16-bit lanes of one long: for every shift, the
     bits at places 0, 16, 32 and 48. A line of more than 65,535 words lets lanes run
     over, which makes its hash a poorer one but the same for equal lines.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    lanes, out = F.lit(0x0001000100010001), F.lit(0).cast("long")
-    lane_sum = lambda shift: lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(lanes)
-    for shift in range(16):
-        counts = F.aggregate(hashes, F.lit(0).cast("long"), lane_sum(shift))
-        for lane in range(4):
-            count = F.shiftrightunsigned(counts, 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bit = F.when(2 * count > F.size(words), F.lit(1 << (16 * lane + shift) if 16 * lane + shift < 63 else -(1 << 63))).otherwise(F.lit(0))
-            out = out.bitwiseOR(bit)
-    return out
+    words = F.col("words")
+    pairs = F.transform(words, lambda w, k: F.xxhash64(w, F.get(words, k + 1)))
+    pairs = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.explode(pairs).alias("pair"))
+    lanes = F.lit(0x0001000100010001)
+    counts = pairs.groupBy("doc_id", "line_no", "node").agg(
+        F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("pair", s).bitwiseAND(lanes)).alias(f"lanes{s}") for s in range(16)])
+    sim = F.lit(0).cast("long")
+    for place in range(64):
+        count = F.shiftrightunsigned(f"lanes{place % 16}", place // 16 * 16).bitwiseAND(F.lit(0xFFFF))
+        sim = sim.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), place))
+    return counts.select("doc_id", "line_no", "node", sim.alias("sim"))
 
 
 def bits_apart(one: str, other: str) -> Column:
@@ -58,10 +64,10 @@ def block_keys(sim: Column) -> Column:
     return F.array(*[F.shiftleft(a, 20).bitwiseOR(b).bitwiseOR(F.lit(k << 40)) for k, (a, b) in pairs])
 
 
-def word_codes(line: Column) -> Column:
-    """A line with one character for every word, so that edits count in words."""
+def word_codes(words: Column) -> Column:
+    """One character for every word, so that edits count in words."""
     code = lambda w: F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x3FFF)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def _similar(pairs: DataFrame, codes: DataFrame, least_percent: int) -> DataFrame:
@@ -76,10 +82,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     """``doc_id`` and ``gone``, the numbers (from 0) of its lines to remove."""
     texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split("line", " ")
-    lines = materialize(
-        split.select("doc_id", "line_no", normalized(F.col("line")).alias("line")).where(F.size(words) >= min_words)
-        .select("doc_id", "line_no", F.xxhash64("line").alias("node"), sim_hash(words).alias("sim")), "lines")
+    split = split.select("doc_id", "line_no", words_of(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+    lines = materialize(sim_hashes(split), "lines")
     distinct = materialize(
         lines.groupBy("node").agg(F.min("sim").alias("sim"), F.min(F.struct("doc_id", "line_no")).alias("first")), "distinct-lines")
 
@@ -91,12 +95,14 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
 
     # Texts are fetched for lines that met, from one document that has each.
     wanted = distinct.join(meetings.select("node").distinct(), "node").select("first.doc_id", "first.line_no", "node")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
+    wanted = materialize(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted")), "wanted-lines")
+    if (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     # Rows that share an id may differ; only lines that hash to the node count.
     chosen = texts.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    chosen = chosen.select("w.node", normalized(F.get("lines", F.col("w.line_no"))).alias("line"))
-    codes = materialize(
-        chosen.where(F.xxhash64("line") == F.col("node")).groupBy("node").agg(F.min(word_codes(F.col("line"))).alias("code")), "line-codes")
+    chosen = chosen.select("w.node", words_of(F.get("lines", F.col("w.line_no"))).alias("words"))
+    codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
+    codes = materialize(codes.groupBy("node").agg(F.min("code").alias("code")), "line-codes")
 
     # First each line with the smallest one under its key, then what is still apart.
     star = meetings.where((F.col("node") != F.col("pivot")) & (bits_apart("sim", "pivot_sim") <= MOST_BITS))
