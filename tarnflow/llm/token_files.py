@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,24 +35,23 @@ from tarnflow.session import materialize
 
 MAGIC = b"TOKIDS01"
 HEADER = len(MAGIC) + 32
-#: No token and no normalization reaches across a space or a line feed.
-_CHUNK = re.compile(r"[^ \n]+")
 #: Stands for a null document id in an index.
 NO_ID = -(1 << 63)
 #: Chunks that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 
 class ChunkEncoder:
-    """Ids of texts under a ``tokenizers`` model that drops white space. Each
-    chunk between spaces is encoded once and remembered."""
+    """Ids of texts under a ``tokenizers`` model that drops white space. No token
+    and no normalization reaches across a space or a line feed, so each chunk
+    between them is encoded once and remembered."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
-        chunks = [_CHUNK.findall(t) for t in texts]
+        chunks = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [c for c in set().union(*chunks) if c not in self.known]
