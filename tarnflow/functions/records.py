@@ -11,8 +11,11 @@ JVM with no Python on the hot path:
 
 Both parses are permissive and carry a corrupt-record column, so a malformed
 message never fails the job. Because no field can mismatch a ``VARIANT`` or a
-``STRING`` declaration, the corrupt-record column is set exactly for payloads
-that are not one well-formed JSON object.
+``STRING`` declaration, the corrupt-record column is set for text that is not JSON.
+
+The parser stops at the end of the first value it reads, so the payload is parsed as
+the only element of an array inside a small object, ``{"r":[...],"z":1}``. Text after
+the payload, or a second value, then breaks that object or lengthens the array.
 
 Two decodings are offered:
 
@@ -38,19 +41,34 @@ from tarnflow.functions.payload import is_valid_utf8, utf8_text
 from tarnflow.schema import COORDINATE_FIELDS, MESSAGE_ID, RECORD_FIELDS
 
 MALFORMED = "_malformed"
-_OPTS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"}
-_VARIANT_SCHEMA = "struct<" + ", ".join(f"`{f}`: variant" for f in RECORD_FIELDS) + f", {MALFORMED}: string>"
-_STRING_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS) + f", {MALFORMED}: string>"
+_OPTS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_FIELDS = "struct<" + ", ".join(f"`{f}`: %s" for f in RECORD_FIELDS) + ">"
+
 
+def _parse(text: Column, kind: str) -> Column:
+    """The wrapped payload, with every record field read as ``kind``."""
+    fields = _FIELDS.replace("%s", kind)
+    return F.from_json(F.concat(F.lit('{"r":['), text, F.lit('],"z":1}')), f"struct<r: array<{fields}>, z: int, {MALFORMED}: string>", _OPTS)
 
-def parse_variant(text: Column) -> Column:
-    """Struct of the eleven fields as variants plus the corrupt-record text."""
-    return F.from_json(text, _VARIANT_SCHEMA, _OPTS)
 
+def _record(parsed: str, text: str = "text") -> Column:
+    """Struct of the eleven fields, and the payload's text where it is not exactly
+    one JSON object."""
+    p = F.col(parsed)
+    record = F.get(p["r"], F.lit(0))
+    whole = p[MALFORMED].isNull() & (F.size(p["r"]) == 1) & record.isNotNull() & (p["z"] == 1)
+    whole = F.coalesce(whole, F.lit(False))
+    fields = [F.when(whole, record[f]).alias(f) for f in RECORD_FIELDS]
+    return F.struct(*fields, F.when(~whole, F.col(text)).alias(MALFORMED))
 
-def parse_strings(text: Column) -> Column:
-    """Struct of the eleven fields as JSON text (numbers as written)."""
-    return F.from_json(text, _STRING_SCHEMA, _OPTS)
+
+def written_number(field: str, value: Column, text: str = "text") -> Column:
+    """A field's number as the payload spells it, or null. The parser rewrites
+    numbers (``1.50`` as ``1.5``), so the spelling is looked up in the text, and only
+    taken if it has the parsed value: a nested object may use the same name."""
+    number = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    found = F.regexp_extract_all(F.col(text), F.lit(rf'(?<!\\)"{field}"\s*:\s*{number}'), F.lit(1))
+    return F.get(F.filter(found, lambda n: n.try_cast("double") == value), F.lit(0))
 
 
 # --- per-field predicates over a variant value -----------------------------
@@ -82,6 +100,10 @@ def _is_nan(k: Column, v: Column) -> Column:
     return (k == "DOUBLE") & F.isnan(_dbl(v))
 
 
+def _is_infinite(v: Column) -> Column:
+    return F.abs(_dbl(v)) == float("inf")
+
+
 def _whole_double(d: Column) -> Column:
     """``d`` when it is a finite double with zero fraction, else null."""
     return F.when(~F.isnan(d) & (F.abs(d) != float("inf")) & (d == F.floor(d)), d)
@@ -98,20 +120,22 @@ def _normalized_id(k: Column, v: Column) -> Column:
 
 
 def _strict_coordinate(k: Column, v: Column) -> Column:
-    return F.when(_is_number(k), _dbl(v).cast("float"))
+    return F.when(_is_number(k) & ~_is_infinite(v), _dbl(v).cast("float"))
 
 
 def _normalized_coordinate(k: Column, v: Column) -> Column:
-    return F.when(_is_number(k), F.nanvl(_dbl(v), F.lit(None).cast("double")).cast("float"))
+    return F.when(_is_number(k) & ~_is_infinite(v), F.nanvl(_dbl(v), F.lit(None).cast("double")).cast("float"))
 
 
-def _strict_text(k: Column, v: Column, written: Column) -> Column:
-    return F.when(k == "STRING", F.try_variant_get(v, "$", "string")).when(
-        _is_number(k) & ~_is_nan(k, v), written
+def _strict_text(field: str, k: Column, v: Column, written: Column) -> Column:
+    return (
+        F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(k == "BIGINT", written)
+        .when(_is_number(k) & ~_is_nan(k, v) & ~_is_infinite(v), F.coalesce(written_number(field, _dbl(v)), written))
     )
 
 
-def _normalized_text(k: Column, v: Column) -> Column:
+def _normalized_text(field: str, k: Column, v: Column) -> Column:
     return (
         F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
         .when(_is_whole_exact(k), v.cast("string"))
@@ -119,10 +143,10 @@ def _normalized_text(k: Column, v: Column) -> Column:
             k == "DOUBLE",
             F.coalesce(
                 _whole_double(_dbl(v)).try_cast("decimal(38,0)").cast("string"),
-                F.when(~F.isnan(_dbl(v)) & (F.abs(_dbl(v)) != float("inf")), v.cast("string")),
+                F.when(~F.isnan(_dbl(v)) & ~_is_infinite(v), F.coalesce(written_number(field, _dbl(v)), v.cast("string"))),
             ),
         )
-        .when(_is_number(k), v.cast("string"))
+        .when(_is_number(k), F.coalesce(written_number(field, _dbl(v)), v.cast("string")))
     )
 
 
@@ -167,10 +191,9 @@ def with_parsed(df: DataFrame, value: str = "value", strings: bool = False) -> D
     ``_s`` (string parse). Kinds get their own projection so that each is
     computed once per row rather than once per use."""
     out = df.withColumn("text", utf8_text(value))
-    cols = [parse_variant(F.col("text")).alias("_v")]
-    if strings:
-        cols.append(parse_strings(F.col("text")).alias("_s"))
-    out = out.select("*", *cols)
+    kinds = {"_v": "variant", "_s": "string"} if strings else {"_v": "variant"}
+    out = out.select("*", *[_parse(F.col("text"), kind).alias(f"{name}_whole") for name, kind in kinds.items()])
+    out = out.select("*", *[_record(f"{name}_whole").alias(name) for name in kinds]).drop(*[f"{name}_whole" for name in kinds])
     out = out.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
     return _observed(out)
 
@@ -186,7 +209,7 @@ def record_columns(normalize: bool) -> list[Column]:
         elif f in COORDINATE_FIELDS:
             c = _normalized_coordinate(k, v) if normalize else _strict_coordinate(k, v)
         else:
-            c = _normalized_text(k, v) if normalize else _strict_text(k, v, F.col("_s")[f])
+            c = _normalized_text(f, k, v) if normalize else _strict_text(f, k, v, F.col("_s")[f])
         cols.append(c.alias(f))
     return cols
 

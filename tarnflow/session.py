@@ -37,17 +37,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spread a batch that arrives in fewer partitions than the session has
-    cores (a small topic slice, a single-file table) over all of them before
-    CPU-heavy work such as JSON decoding. Input that already comes in enough
-    partitions, as a large topic does, is left as it is: no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hash on the message position when there is one: deterministic on retry
-    # without the sort a round-robin repartition needs.
-    position = [c for c in ("topic", "partition", "offset") if c in df.columns]
-    return df.repartition(cores, *position) if position else df.repartition(cores)
+    """Messages dealt out by their position. A topic has few partitions of uneven
+    length, and JSON decoding costs far more than moving the payload once."""
+    return df.repartition("topic", "partition", "offset")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

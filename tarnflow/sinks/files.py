@@ -3,7 +3,10 @@ date-partitioned raw archive of a topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +16,9 @@ from tarnflow.operators.topic_stats import utc_day
 # no trimming, quotes doubled (RFC 4180) rather than backslash-escaped, null
 # written as an empty field and the empty string as "", multi-line values
 # allowed, NaN spelled NaN. On reading, an empty field maps to a NUL marker
-# (the parser's null value) while "" stays the empty string; a value that is
-# exactly one NUL character would read back as null.
+# (the parser's null value) while "" stays the empty string. CSV readers turn
+# carriage returns into line feeds, so those, NUL and the backslash are written as
+# \r, \0 and \\.
 _CSV_WRITE = {
     "header": "false",
     "quote": '"',
@@ -42,14 +46,31 @@ _CSV_READ = {
 }
 
 
+def _escaped(column: str) -> Column:
+    out = F.col(column)
+    for raw, written in (("\\", "\\\\"), ("\r", "\\r"), ("\0", "\\0")):
+        out = F.replace(out, F.lit(raw), F.lit(written))
+    return out.alias(column)
+
+
+def _unescaped(column: str) -> Column:
+    # Between doubled backslashes, a single one always begins an escape.
+    plain = lambda part: F.replace(F.replace(part, F.lit("\\r"), F.lit("\r")), F.lit("\\0"), F.lit("\0"))
+    return F.array_join(F.transform(F.split(column, r"\\\\"), plain), "\\").alias(column)
+
+
+def _texts(schema: T.StructType, change: Callable[[str], Column]) -> list[Column]:
+    return [change(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields]
+
+
 def append_csv(df: DataFrame, path: str) -> None:
     """Append rows to a headerless CSV folder; earlier files are never touched."""
-    df.write.mode("append").options(**_CSV_WRITE).csv(path)
+    df.select(_texts(df.schema, _escaped)).write.mode("append").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`append_csv` with its schema."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    return spark.read.schema(schema).options(**_CSV_READ).csv(path).select(_texts(schema, _unescaped))
 
 
 def archive_topic(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -74,11 +74,11 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def raw_cells(files: DataFrame, spread: bool = True) -> DataFrame:
     """Every stored cell of each file's first sheet (header row included). A
-    file that is not a readable workbook fails the job. With ``spread`` the
-    files are hash-partitioned by path so files parse in parallel tasks."""
+    file that is not a readable workbook fails the job. With ``spread`` every
+    file gets a task of its own."""
     src = files.select("path", "content")
     if spread:
-        src = src.repartition("path")
+        src = src.repartitionByRange(max(1, files.select("path").distinct().count()), "path")
     return src.mapInPandas(_parse, CELL_SCHEMA)
 
 
@@ -96,7 +96,8 @@ def is_missing(kind: Column, value: Column) -> Column:
 def headers(cells: DataFrame) -> DataFrame:
     """Per file and existing column: position, raw header (null when blank)
     and the column name used downstream (blank: ``Unnamed: <position>``;
-    repeats further right: ``name.1``, ``name.2``)."""
+    repeats further right: ``name.1``, ``name.2``, skipping names that another
+    column of the file has)."""
     head = cells.where(F.col("sheet_row") == 1).select(
         "path", "position", F.when(~is_missing(F.lit("header"), F.col("value")), F.col("value")).alias("header")
     )
@@ -110,9 +111,12 @@ def headers(cells: DataFrame) -> DataFrame:
     base = F.coalesce(F.col("header"), F.concat(F.lit("Unnamed: "), F.col("position").cast("string")))
     w = Window.partitionBy("path", "_base").orderBy("position")
     nth = F.row_number().over(w) - 1
-    named = cols.withColumn("_base", base).withColumn(
-        "column_name", F.when(nth == 0, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("."), nth.cast("string")))
-    )
+    named = cols.withColumn("_base", base).withColumns(
+        {"_nth": nth, "_taken": F.collect_set("_base").over(Window.partitionBy("path"))})
+    numbered = F.transform(
+        F.sequence(F.lit(1), F.col("_nth") + F.size("_taken")), lambda n: F.concat(F.col("_base"), F.lit("."), n.cast("string")))
+    free = F.filter(numbered, lambda name: ~F.array_contains("_taken", name))
+    named = named.withColumn("column_name", F.when(F.col("_nth") == 0, F.col("_base")).otherwise(F.get(free, F.col("_nth") - 1)))
     return named.select("path", "position", "header", "column_name")
 
 

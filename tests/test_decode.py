@@ -31,6 +31,14 @@ CASES = [
     b'{"osm_id": 6, "location": "Cafe\xcc\x81"}',
     b'\xff\xfe{"osm_id": 1}',
     b'{"osm_id": 7, "layer": 2.0, "bridge": 3.25, "longitude": 0, "latitude": -0.0}',
+    b'{"osm_id":3} trailing',
+    b'{"osm_id":4}{"osm_id":5}',
+    b'{"osm_id":18}]',
+    b'{"osm_id":19},{"osm_id":20}',
+    b"{'osm_id':6}",
+    b'{"osm_id":11,"latitude":Infinity}',
+    b'{"osm_id":12,"layer":1.50,"bridge":1e-3,"tunnel":0.10}',
+    b'{"osm_id":13,"lit":{"layer":2.50},"layer":1.50}',
     b'null',
     b'"text"',
 ]

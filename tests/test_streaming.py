@@ -185,3 +185,12 @@ def test_upsert_replay_changes_nothing(spark, scratch, topic):
     before = sorted(map(tuple, table.read().collect()))
     run_batches(_stream(spark, topic), loader.load, os.path.join(scratch, "ck2"))
     assert sorted(map(tuple, table.read().collect())) == before
+
+
+def test_ingest_into_a_table_with_large_ids(spark, scratch, topic):
+    table = KeyedTable(spark, os.path.join(scratch, "table"))
+    table.ensure()
+    large = spark.createDataFrame([(3_000_000_000, "way")], "osm_id bigint, osm_type string")
+    table.append_rows(large)
+    ingest_topic(spark, topic, table, os.path.join(scratch, "ck"))
+    assert {r.osm_id for r in table.read().collect()} == {3_000_000_000, 7, 8, 9}

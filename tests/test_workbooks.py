@@ -1,9 +1,13 @@
 """Workbook selection, parsing, naming, typing and encoding on made-up files."""
 
 import datetime as dt
+import io
 import json
+import re
+import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnflow.functions.xlsx import read_cells
 from tarnflow.sources import workbooks as W
@@ -161,3 +165,28 @@ def test_unreadable_selected_file_fails(spark):
     files = _files(spark, [("bad.xlsx", b"PK\x03\x04 not a zip")])
     with pytest.raises(Exception):
         W.cells(W.selected_files(files)).collect()
+
+
+def test_cells_without_references_are_read_by_position():
+    raw = zipfile.ZipFile(io.BytesIO(make_xlsx(BASE[:2], shared=False)))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in raw.namelist():
+            part = raw.read(name).decode()
+            z.writestr(name, re.sub(r'<c r="[A-Z]+\d+"', "<c", part) if "worksheets" in name else part)
+    cells = list(read_cells(out.getvalue()))
+    assert cells[0] == (1, 0, "text", "osm_id")
+    assert cells[11] == (2, 0, "number", "101")
+    # The blank header cell is not stored, so what follows it moves up.
+    assert cells[10] == (1, 10, "text", "location")
+
+
+def test_colliding_headers_keep_all_cells(spark):
+    rows = W.cells(_files(spark, [("a.xlsx", make_xlsx([["a", "a", "a.1"], ["x", "y", "z"]]))])).collect()
+    assert {r.column_name: r.value for r in rows} == {"a": "x", "a.2": "y", "a.1": "z"}
+
+
+def test_every_file_has_a_task_of_its_own(spark):
+    files = _files(spark, [(f"w{k}.xlsx", make_xlsx(BASE[:2])) for k in range(9)])
+    tasks = W.raw_cells(files).select("path", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.path for r in tasks}) == len({r.task for r in tasks}) == len(tasks) == 9
