@@ -21,7 +21,7 @@ from tarnflow.session import materialize
 #: Bits in which the SimHashes of near-equal lines may differ.
 MOST_BITS = 3
 #: Up to this many lines (24 bytes each), their places are sent to all tasks that
-#: fetch texts; beyond it, both sides are shuffled.
+#: fetch words; beyond it, both sides are shuffled.
 BROADCAST_LINES = 500_000
 #: First bit and width of the blocks.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -40,8 +40,10 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     bits at places 0, 16, 32 and 48. A line of more than 65,535 words lets lanes run
     over, which makes its hash a poorer one but the same for equal lines.
     """
-    words = F.col("words")
-    pairs = F.transform(words, lambda w, k: F.xxhash64(w, F.get(words, k + 1)))
+    # The lambda must not name a column: Spark may put the whole splitting of the
+    # line in its place, and then repeats that for every word.
+    following = F.slice("words", F.lit(2), F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
     pairs = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.explode(pairs).alias("pair"))
     lanes = F.lit(0x0001000100010001)
     counts = pairs.groupBy("doc_id", "line_no", "node").agg(
@@ -93,14 +95,13 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     meetings = materialize(met.where("pivot.node <> last").select(
         "key", "node", "sim", F.col("pivot.node").alias("pivot"), F.col("pivot.sim").alias("pivot_sim")), "line-meetings")
 
-    # Texts are fetched for lines that met, from one document that has each.
-    wanted = distinct.join(meetings.select("node").distinct(), "node").select("first.doc_id", "first.line_no", "node")
-    wanted = materialize(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted")), "wanted-lines")
-    if (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= BROADCAST_LINES:
+    # Words are fetched for lines that met, from one place that has each.
+    wanted = materialize(
+        distinct.join(meetings.select("node").distinct(), "node").select("first.doc_id", "first.line_no", "node"), "wanted-lines")
+    if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     # Rows that share an id may differ; only lines that hash to the node count.
-    chosen = texts.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    chosen = chosen.select("w.node", words_of(F.get("lines", F.col("w.line_no"))).alias("words"))
+    chosen = split.join(wanted, ["doc_id", "line_no"])
     codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
     codes = materialize(codes.groupBy("node").agg(F.min("code").alias("code")), "line-codes")
 
@@ -133,12 +134,12 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 5, least_percent:
     """
     gone = repeated_lines(documents, min_words, least_percent).withColumnRenamed("doc_id", "gone_id")
     lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    rest = F.filter(lines, lambda line, k: ~F.array_contains("gone", k))
     joined = documents.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
     counts = {
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
         "n_removed": F.when(F.col("text").isNull() | F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"),
     }
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in counts]
     return joined.select(*columns, *[v.alias(k) for k, v in counts.items()])
