@@ -40,14 +40,15 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     bits at places 0, 16, 32 and 48. A line of more than 65,535 words lets lanes run
     over, which makes its hash a poorer one but the same for equal lines.
     """
-    # The lambda must not name a column: Spark may put the whole splitting of the
-    # line in its place, and then repeats that for every word.
+    # Lambdas must not name a column that is still to be computed: Spark may put its
+    # whole expression in its place, and then repeats that for every word.
     following = F.slice("words", F.lit(2), F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
-    pairs = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.explode(pairs).alias("pair"))
+    pairs = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.size("words").alias("n"), pairs.alias("pairs"))
     lanes = F.lit(0x0001000100010001)
-    counts = pairs.groupBy("doc_id", "line_no", "node").agg(
-        F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("pair", s).bitwiseAND(lanes)).alias(f"lanes{s}") for s in range(16)])
+    add_lanes = lambda shift: lambda total, pair: total + F.shiftrightunsigned(pair, shift).bitwiseAND(lanes)
+    counts = pairs.select("doc_id", "line_no", "node", "n", *[
+        F.aggregate("pairs", F.lit(0).cast("long"), add_lanes(shift)).alias(f"lanes{shift}") for shift in range(16)])
     sim = F.lit(0).cast("long")
     for place in range(64):
         count = F.shiftrightunsigned(f"lanes{place % 16}", place // 16 * 16).bitwiseAND(F.lit(0xFFFF))
@@ -84,7 +85,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     """``doc_id`` and ``gone``, the numbers (from 0) of its lines to remove."""
     texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    split = split.select("doc_id", "line_no", words_of(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+    # Exploding an array of one keeps the split in one place: it runs once a line.
+    split = split.select("doc_id", "line_no", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") >= min_words)
     lines = materialize(sim_hashes(split), "lines")
     distinct = materialize(
         lines.groupBy("node").agg(F.min("sim").alias("sim"), F.min(F.struct("doc_id", "line_no")).alias("first")), "distinct-lines")
