@@ -31,29 +31,31 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
+def majority_bits(width: int) -> Column:
+    """A long whose bits say what most of the longs in ``hashes`` have there.
+
+    Counts are kept in lanes of ``width`` bits, so that one sum counts every
+    ``width``-th bit. Adding a fixed number to a lane then sets its last bit but one
+    exactly where the count is a majority. Fits up to 2 ** (width - 1) - 1 hashes.
+    """
+    ones = sum(1 << first for first in range(0, 64, width))
+    return F.expr(f"""aggregate(sequence(0, {width - 1}), 0L, (bits, s) -> bits | shiftleft(shiftrightunsigned(
+        aggregate(hashes, {(1 << width - 2) - 1} * {ones}L - (size(hashes) div 2) * {ones}L,
+                  (counts, hash) -> counts + (shiftrightunsigned(hash, s) & {ones}L)), {width - 2}) & {ones}L, s))""")
+
+
 def sim_hashes(lines: DataFrame) -> DataFrame:
     """``lines`` (doc_id, line_no, words) with ``node``, a hash of the words, and
     ``sim``, their SimHash: each bit is the majority over the hashes of all pairs of
-    neighbouring words.
-
-    Four bits are counted at once, in 16-bit lanes of one long: for every shift, the
-    bits at places 0, 16, 32 and 48. A line of more than 65,535 words lets lanes run
-    over, which makes its hash a poorer one but the same for equal lines.
-    """
+    neighbouring words."""
     # Lambdas must not name a column that is still to be computed: Spark may put its
     # whole expression in its place, and then repeats that for every word.
     following = F.slice("words", F.lit(2), F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
-    pairs = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.size("words").alias("n"), pairs.alias("pairs"))
-    lanes = F.lit(0x0001000100010001)
-    add_lanes = lambda shift: lambda total, pair: total + F.shiftrightunsigned(pair, shift).bitwiseAND(lanes)
-    counts = pairs.select("doc_id", "line_no", "node", "n", *[
-        F.aggregate("pairs", F.lit(0).cast("long"), add_lanes(shift)).alias(f"lanes{shift}") for shift in range(16)])
-    sim = F.lit(0).cast("long")
-    for place in range(64):
-        count = F.shiftrightunsigned(f"lanes{place % 16}", place // 16 * 16).bitwiseAND(F.lit(0xFFFF))
-        sim = sim.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), place))
-    return counts.select("doc_id", "line_no", "node", sim.alias("sim"))
+    hashes = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
+    hashed = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.explode(F.array(hashes)).alias("hashes"))
+    n = F.size("hashes")
+    sim = F.when(n < 1 << 7, majority_bits(8)).when(n < 1 << 15, majority_bits(16)).otherwise(majority_bits(32))
+    return hashed.select("doc_id", "line_no", "node", sim.alias("sim"))
 
 
 def bits_apart(one: str, other: str) -> Column:
@@ -86,24 +88,28 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Exploding an array of one keeps the split in one place: it runs once a line.
-    split = split.select("doc_id", "line_no", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") >= min_words)
-    lines = materialize(sim_hashes(split), "lines")
+    worded = split.select("doc_id", "line_no", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") >= min_words)
+    lines = materialize(sim_hashes(worded), "lines")
     distinct = materialize(
         lines.groupBy("node").agg(F.min("sim").alias("sim"), F.min(F.struct("doc_id", "line_no")).alias("first")), "distinct-lines")
 
     same = Window.partitionBy("key")
     met = distinct.select("node", "sim", F.explode(block_keys(F.col("sim"))).alias("key")).withColumns({
         "pivot": F.min(F.struct("node", "sim")).over(same), "last": F.max("node").over(same)})
-    meetings = materialize(met.where("pivot.node <> last").select(
+    met = materialize(met.where("pivot.node <> last").select(
         "key", "node", "sim", F.col("pivot.node").alias("pivot"), F.col("pivot.sim").alias("pivot_sim")), "line-meetings")
+    # Most lines meet by chance. Those with a near hash under the key go on.
+    other = met.select(F.col("key").alias("other_key"), F.col("node").alias("other"), F.col("sim").alias("other_sim"))
+    near = (F.col("key") == F.col("other_key")) & (F.col("node") != F.col("other")) & (bits_apart("sim", "other_sim") <= MOST_BITS)
+    meetings = materialize(met.join(other, near, "left_semi"), "near-lines")
 
-    # Words are fetched for lines that met, from one place that has each.
+    # Words are fetched for these lines, from one place that has each.
     wanted = materialize(
         distinct.join(meetings.select("node").distinct(), "node").select("first.doc_id", "first.line_no", "node"), "wanted-lines")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
+    chosen = split.join(wanted, ["doc_id", "line_no"]).select("node", F.explode(F.array(words_of(F.col("line")))).alias("words"))
     # Rows that share an id may differ; only lines that hash to the node count.
-    chosen = split.join(wanted, ["doc_id", "line_no"])
     codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
     codes = materialize(codes.groupBy("node").agg(F.min("code").alias("code")), "line-codes")
 
