@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from tarnflow.sinks.console import print_batch
 from tarnflow.sinks.keyed_table import KeyedTable
 from tarnflow.sinks.logs import failed_batch_log, reject_log
 from tarnflow.sinks.topic_writer import encode_json, write_topic
-from tarnflow.sources.topic import Topic, read_topic
-from tarnflow.streaming.batches import guarded, recorded_batches, run_batches
+from tarnflow.sources.topic import EARLIEST, Topic, read_topic
+from tarnflow.streaming.batches import recorded_batches, run_batches, stream_recorded_batches
 from tarnflow.streaming.ingest import KeyedLoader, ingest_topic
 from tarnflow.streaming.monitors import (
     drain_hourly_counts,
@@ -141,12 +142,13 @@ def _sink_error_run(spark, tables_dir, on_error, fail_batches):
     table = _target(spark, tables_dir, work)
     loader = KeyedLoader(table, os.path.join(work, "batches"), revise=False)
     failed = failed_batch_log(spark, os.path.join(work, "failed_batches"))
-    sink = guarded(_failing(loader.load, set(fail_batches)), on_error, failed)
     commits = read_table(spark, tables_dir, "stream_commits")
     try:
-        recorded_batches(spark, messages_topic(tables_dir), commits, sink, include_rest=True)
-    except InjectedWriteError:
-        if on_error != "fail":
+        stream_recorded_batches(
+            spark, messages_topic(tables_dir), commits, _failing(loader.load, set(fail_batches)), work,
+            on_error=on_error, failed=failed)
+    except StreamingQueryException as err:
+        if on_error != "fail" or InjectedWriteError.__name__ not in str(err):
             raise
     return table, failed
 
@@ -189,9 +191,12 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, tolerate_loss
     work = new_work_dir(spark, "resume")
     commits = read_table(spark, tables_dir, "stream_commits")
     topic = messages_topic(tables_dir)
-    assert_no_data_loss(data_loss_check(read_topic(spark, topic, streaming=False), commits), tolerate_loss)
+    messages = read_topic(spark, topic, streaming=False)
+    assert_no_data_loss(data_loss_check(messages, commits), tolerate_loss)
     # One row per topic partition: the offsets the restarted stream begins at.
-    resume = {r.partition: r.resume_offset for r in committed_progress(commits).where(
+    # Partitions added since the stop are read from their start.
+    resume = {r.partition: EARLIEST for r in messages.select("partition").distinct().collect()}
+    resume |= {r.partition: r.resume_offset for r in committed_progress(commits).where(
         F.col("topic") == topic.name).collect()}
     stream = read_topic(spark, topic, streaming=True, starting_offsets=resume)
     out = os.path.join(work, "delivered")

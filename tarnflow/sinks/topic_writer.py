@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,15 @@ def encode_json(columns: Sequence[str]) -> Column:
     return F.encode(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def write_topic(df: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> None:
+def write_topic(df: DataFrame, topic: Topic, extra: Sequence[str] = (), batch: str | None = None) -> None:
     """Write rows with ``key`` and ``value`` (binary; key may be null) to the
     topic, all of them, and flush. For a Kafka topic this is Spark's Kafka
     writer (which flushes its producer when the write finishes); for a folder
     topic the rows are appended as Parquet with the envelope columns plus the
-    ``extra`` columns (e.g. the source position)."""
+    ``extra`` columns (e.g. the source position).
+
+    Rows of a named ``batch`` replace what an earlier attempt at that batch
+    wrote to a folder topic. Kafka keeps both attempts."""
     out = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *extra)
     if topic.is_kafka:
         writer = out.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
@@ -29,7 +33,11 @@ def write_topic(df: DataFrame, topic: Topic, extra: Sequence[str] = ()) -> None:
             writer = writer.option(k, v)
         writer.option("topic", topic.name).save()
         return
-    out.withColumn("topic", F.lit(topic.name)).write.mode("append").parquet(topic.path)
+    out = out.withColumn("topic", F.lit(topic.name))
+    if batch is None:
+        out.write.mode("append").parquet(topic.path)
+    else:
+        out.write.mode("overwrite").parquet(os.path.join(topic.path, f"batch={batch}"))
 
 
 def publish_bounded(

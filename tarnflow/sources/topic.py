@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tarnflow.schema import ENVELOPE_SCHEMA, RECORDS_TOPIC
 
+#: Stands for a partition's earliest offset among starting offsets.
+EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class Topic:

@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.sinks.logs import PositionLog, position_span
-from tarnflow.sources.topic import Topic, read_topic_ranges
+from tarnflow.sources.topic import Topic, read_topic, read_topic_ranges
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +83,51 @@ def run_batches(
     return query
 
 
+def _batch_ids(ranges: DataFrame) -> list[int]:
+    """One id per recorded batch: a short list, not data."""
+    return [r.batch_id for r in ranges.select("batch_id").distinct().orderBy("batch_id").collect()]
+
+
+def _messages_outside(spark: SparkSession, topic: Topic, ranges: DataFrame) -> DataFrame:
+    covered = read_topic_ranges(spark, topic, ranges).select("topic", "partition", "offset")
+    return read_topic(spark, topic, streaming=False).join(covered, ["topic", "partition", "offset"], "left_anti")
+
+
+def stream_recorded_batches(
+    spark: SparkSession,
+    topic: Topic,
+    commits: DataFrame,
+    sink: BatchSink,
+    work: str,
+    *,
+    on_error: str = "fail",
+    failed: PositionLog | None = None,
+) -> StreamingQuery:
+    """Deliver the micro-batches of a progress log, then one batch of every
+    message outside their ranges, as a stream with its own progress in
+    ``work``. What streams is the list of batch ids, one a trigger; each
+    trigger reads its batch's messages from the topic. So a restart begins at
+    the first batch that is not committed."""
+    ranges = commits.select("batch_id", "partition", "start_offset", "end_offset")
+    ids = _batch_ids(ranges)
+    rest = ids[-1] + 1 if ids else 0
+    for batch_id in [*ids, rest]:
+        # A file per id, oldest first; a restart finds them in place.
+        planned = spark.range(batch_id, batch_id + 1, 1, 1).toDF("batch_id")
+        planned.write.mode("ignore").parquet(os.path.join(work, "planned", f"batch-{batch_id:012d}"))
+    handle = guarded(sink, on_error, failed)
+
+    def deliver(planned: DataFrame, _: int) -> None:
+        batch_id = planned.first().batch_id
+        if batch_id == rest:
+            handle(_messages_outside(spark, topic, ranges), batch_id)
+        else:
+            handle(read_topic_ranges(spark, topic, ranges.where(F.col("batch_id") == batch_id)).drop("batch_id"), batch_id)
+
+    stream = spark.readStream.schema("batch_id bigint").option("maxFilesPerTrigger", "1")
+    return run_batches(stream.parquet(os.path.join(work, "planned", "batch-*")), deliver, os.path.join(work, "progress"))
+
+
 def recorded_batches(
     spark: SparkSession,
     topic: Topic,
@@ -96,19 +142,14 @@ def recorded_batches(
     recorded ranges. Returns the batch ids run; an error of ``sink`` stops the
     run there (wrap it with :func:`guarded` to choose a policy)."""
     ranges = commits.select("batch_id", "partition", "start_offset", "end_offset")
-    # One id per recorded batch: a short list, not data.
-    ids = [r.batch_id for r in ranges.select("batch_id").distinct().orderBy("batch_id").collect()]
+    ids = _batch_ids(ranges)
     done = []
     for batch_id in ids:
         batch = read_topic_ranges(spark, topic, ranges.where(F.col("batch_id") == batch_id)).drop("batch_id")
         sink(batch, batch_id)
         done.append(batch_id)
     if include_rest:
-        from tarnflow.sources.topic import read_topic
-
-        covered = read_topic_ranges(spark, topic, ranges).select("topic", "partition", "offset")
-        rest = read_topic(spark, topic, streaming=False).join(covered, ["topic", "partition", "offset"], "left_anti")
         batch_id = (ids[-1] + 1) if ids else 0
-        sink(rest, batch_id)
+        sink(_messages_outside(spark, topic, ranges), batch_id)
         done.append(batch_id)
     return done

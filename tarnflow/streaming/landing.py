@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -36,10 +37,10 @@ def as_messages(rows: DataFrame) -> DataFrame:
     )
 
 
-def publish_rows(rows: DataFrame, topic: Topic) -> None:
+def publish_rows(rows: DataFrame, topic: Topic, batch: str | None = None) -> None:
     """Publish encoded rows as keyless messages; the source path and sheet row
     travel along on a folder topic."""
-    write_topic(as_messages(rows), topic, extra=("path", "sheet_row"))
+    write_topic(as_messages(rows), topic, extra=("path", "sheet_row"), batch=batch)
 
 
 def watch_landing_folder(
@@ -53,13 +54,17 @@ def watch_landing_folder(
     """Publish each newly arrived workbook's rows once. ``files_stream`` is a
     streaming binary-file listing. Paths already published (logged in
     ``done_path``) are skipped, so restarts and re-listed files publish
-    nothing twice; the stream's own progress lives in ``checkpoint``."""
+    nothing twice; the stream's own progress lives in ``checkpoint``. A batch
+    that is delivered again, after a stop at any point in it, replaces its own
+    messages and log entries. (On Kafka its messages are sent again.)"""
     spark = files_stream.sparkSession
+    # Batch ids begin anew with each checkpoint, so names carry both.
+    run = f"run{zlib.crc32(checkpoint.encode()):08x}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        chosen = W.selected_files(batch, folder)
+        chosen, name = W.selected_files(batch, folder), f"{run}-{batch_id}"
         try:
-            done = spark.read.parquet(done_path).select("path")
+            done = spark.read.parquet(done_path).where(F.col("batch") != name).select("path")
             chosen = chosen.join(done, "path", "left_anti")
         except AnalysisException:
             pass  # nothing published yet
@@ -68,8 +73,8 @@ def watch_landing_folder(
         fresh = spark.read.parquet(staged)
         if fresh.limit(1).count() == 0:
             return
-        publish_rows(encoded_rows(fresh, strict=False), topic)
-        fresh.select("path", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(done_path)
+        publish_rows(encoded_rows(fresh, strict=False), topic, name)
+        fresh.select("path").write.mode("overwrite").parquet(os.path.join(done_path, f"batch={name}"))
 
     writer = files_stream.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(checkpoint, "progress"))
     if available_now:
@@ -78,13 +83,11 @@ def watch_landing_folder(
 
 
 def publish_for(files_stream: DataFrame, topic: Topic, work: str, seconds: float) -> None:
-    """Publish arriving workbooks until a wall-clock budget runs out, then stop
-    the stream; what was published stays published and a later run resumes.
+    """Publish the waiting workbooks until none is left or a wall-clock budget
+    runs out, then stop the stream; what was published stays published and a later run resumes.
     Read ``files_stream`` with a small ``maxFilesPerTrigger`` so the budget
     is checked between small batches."""
-    q = watch_landing_folder(
-        files_stream, topic, os.path.join(work, "done"), os.path.join(work, "watch"), available_now=False
-    )
+    q = watch_landing_folder(files_stream, topic, os.path.join(work, "done"), os.path.join(work, "watch"))
     deadline = time.monotonic() + seconds
     while q.isActive and time.monotonic() < deadline:
         q.awaitTermination(max(0.1, min(1.0, deadline - time.monotonic())))

@@ -5,13 +5,14 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tarnflow.schema import ENVELOPE_SCHEMA
 from tarnflow.sinks.keyed_table import KeyedTable
 from tarnflow.sinks.logs import failed_batch_log, reject_log
 from tarnflow.sources.topic import Topic, read_topic
-from tarnflow.streaming.batches import run_batches
+from tarnflow.streaming.batches import run_batches, stream_recorded_batches
 from tarnflow.streaming.ingest import KeyedLoader, ingest_topic
 from tarnflow.streaming.monitors import record_deliveries
 
@@ -109,6 +110,23 @@ def test_fail_policy_redelivers_after_restart(spark, scratch, topic):
     assert table.read().where(F.col("osm_id") == 7).first().surface == "sand"
 
 
+def test_recorded_batches_restart_at_the_failed_one(spark, scratch, topic):
+    ranges = [(0, 0, 0, 2), (1, 0, 2, 3), (1, 1, 0, 1)]
+    commits = spark.createDataFrame(ranges, "batch_id bigint, partition int, start_offset bigint, end_offset bigint")
+    seen = []
+
+    def sink(batch, batch_id):
+        seen.append((batch_id, sorted((r.partition, r.offset) for r in batch.collect())))
+        if len(seen) == 2:
+            raise RuntimeError("write failed")
+
+    with pytest.raises(StreamingQueryException):
+        stream_recorded_batches(spark, topic, commits, sink, scratch)
+    stream_recorded_batches(spark, topic, commits, sink, scratch)
+    second = (1, [(0, 2), (1, 0)])
+    assert seen == [(0, [(0, 0), (0, 1)]), second, second, (2, [(0, 3), (1, 1)])]
+
+
 @pytest.mark.parametrize("policy", ["skip", "quarantine"])
 def test_skip_and_quarantine_policies(spark, scratch, topic, policy):
     table = KeyedTable(spark, os.path.join(scratch, "walkway"))
