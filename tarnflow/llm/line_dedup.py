@@ -1,72 +1,54 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their words: runs of letters and digits, in lower case. Each
-line gets a 64-bit SimHash. Two hashes that differ in at most
-three of their bits agree in two of five blocks at least, so lines meet under the ten
-possible pairs of blocks. Those that meet are verified by edit similarity. Of every
-connected group, the occurrence in the smallest document id stays, and in it the
-first. All of this is DataFrame operations.
+Lines are compared by their words: runs of letters and digits, in lower case. An edit
+of one word changes at most two pairs of neighbouring words. So if two lines are
+similar enough, and each is indexed by a few more of its pairs than the allowed edits
+can change, taken in one order for all lines, they meet under a pair that both have.
+The longest pairs come first, as they are rare. Lines that meet are verified by edit
+similarity. Of every connected group, the occurrence in the smallest document id stays,
+and in it the first. All of this is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.llm.components import connected_components
 from tarnflow.session import materialize
 
-#: Bits in which the SimHashes of near-equal lines may differ.
-MOST_BITS = 3
 #: Up to this many lines (24 bytes each), their places are sent to all tasks that
 #: fetch words; beyond it, both sides are shuffled.
 BROADCAST_LINES = 500_000
-#: First bit and width of the blocks.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Longs that hold a line's parity bits: each bit says whether an odd number of its
+#: words falls there. An edit of one word changes two bits at most.
+PARITY_LONGS = 4
 
 
 def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def majority_bits(width: int) -> Column:
-    """A long whose bits say what most of the longs in ``hashes`` have there.
-
-    Counts are kept in lanes of ``width`` bits, so that one sum counts every
-    ``width``-th bit. Adding a fixed number to a lane then sets its last bit but one
-    exactly where the count is a majority. Fits up to 2 ** (width - 1) - 1 hashes.
-    """
-    ones = sum(1 << first for first in range(0, 64, width))
-    return F.expr(f"""aggregate(sequence(0, {width - 1}), 0L, (bits, s) -> bits | shiftleft(shiftrightunsigned(
-        aggregate(hashes, {(1 << width - 2) - 1} * {ones}L - (size(hashes) div 2) * {ones}L,
-                  (counts, hash) -> counts + (shiftrightunsigned(hash, s) & {ones}L)), {width - 2}) & {ones}L, s))""")
-
-
-def sim_hashes(lines: DataFrame) -> DataFrame:
-    """``lines`` (doc_id, line_no, words) with ``node``, a hash of the words, and
-    ``sim``, their SimHash: each bit is the majority over the hashes of all pairs of
-    neighbouring words."""
+def pair_keys(words: str, least_percent: int) -> Column:
+    """The pairs of neighbouring words that a line is indexed by, as longs: the length
+    of the pair, inverted, above a hash. The last word also pairs with the line's end."""
     # Lambdas must not name a column that is still to be computed: Spark may put its
     # whole expression in its place, and then repeats that for every word.
-    following = F.slice("words", F.lit(2), F.size("words"))
-    hashes = F.zip_with("words", following, lambda word, after: F.xxhash64(word, after))
-    hashed = lines.select("doc_id", "line_no", F.xxhash64("words").alias("node"), F.explode(F.array(hashes)).alias("hashes"))
-    n = F.size("hashes")
-    sim = F.when(n < 1 << 7, majority_bits(8)).when(n < 1 << 15, majority_bits(16)).otherwise(majority_bits(32))
-    return hashed.select("doc_id", "line_no", "node", sim.alias("sim"))
+    following = F.slice(words, F.lit(2), F.size(words))
 
+    def key(word: Column, after: Column) -> Column:
+        length = F.least(F.octet_length(word) + F.coalesce(F.octet_length(after), F.lit(0)), F.lit(63))
+        return F.shiftleft((63 - length).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, after), 7))
 
-def bits_apart(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
+    changed = F.floor(F.size(words) * (2 * (100 - least_percent)) / 100).cast("int")
+    return F.slice(F.sort_array(F.array_distinct(F.zip_with(words, following, key))), F.lit(1), changed + 1)
 
 
-def block_keys(sim: Column) -> Column:
-    """A key for each pair of blocks."""
-    block = [F.shiftrightunsigned(sim, start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
-    pairs = enumerate(combinations(block, 2))
-    return F.array(*[F.shiftleft(a, 20).bitwiseOR(b).bitwiseOR(F.lit(k << 40)) for k, (a, b) in pairs])
+def parity(words: Column, k: int) -> Column:
+    """Long ``k`` of the parity bits."""
+    ours = F.filter(F.transform(words, lambda w: F.xxhash64(w)), lambda h: h.bitwiseAND(F.lit(PARITY_LONGS - 1)) == k)
+    bits = F.transform(ours, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int")))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
 
 
 def word_codes(words: Column) -> Column:
@@ -79,29 +61,44 @@ def _similar(pairs: DataFrame, codes: DataFrame, least_percent: int) -> DataFram
     """The pairs (a, b) of lines with enough edit similarity."""
     for side in ("a", "b"):
         pairs = pairs.join(codes.select(F.col("node").alias(side), F.col("code").alias(f"{side}_code")), side)
-    longest = F.greatest(F.length("a_code"), F.length("b_code"))
-    return pairs.where(100 * F.levenshtein("a_code", "b_code") <= (100 - least_percent) * longest).select("a", "b")
+    edits = f"cast(floor({100 - least_percent} * greatest(length(a_code), length(b_code)) / 100) as int)"
+    # Beyond the number of edits given, the distance is -1.
+    return pairs.where(F.expr(f"levenshtein(a_code, b_code, {edits}) >= 0")).select("a", "b")
+
+
+def _remaining_pairs(meetings: DataFrame, roots: DataFrame, codes: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs that share a key, lie in different groups so far, and could be similar by
+    their lengths and parity bits."""
+    placed = meetings.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unsettled = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    bits = [f"bits{k}" for k in range(PARITY_LONGS)]
+    placed = materialize(
+        placed.join(unsettled.select("key"), "key").join(codes.select("node", F.length("code").alias("size"), *bits), "node"), "unsettled-lines")
+    a, b = placed.alias("a"), placed.alias("b")
+    differing = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in bits), F.lit(0))
+    longest, shortest = F.greatest("a.size", "b.size"), F.least("a.size", "b.size")
+    possible = (100 * shortest >= least_percent * longest) & (100 * differing <= 2 * (100 - least_percent) * longest)
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, met & possible).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int = 80) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers (from 0) of its lines to remove."""
+    if not 50 < least_percent <= 100:
+        raise ValueError("least_percent must be above 50: less similar lines need not share two neighbouring words")
     texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Exploding an array of one keeps the split in one place: it runs once a line.
     worded = split.select("doc_id", "line_no", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") >= min_words)
-    lines = materialize(sim_hashes(worded), "lines")
+    lines = materialize(worded.select(
+        "doc_id", "line_no", F.xxhash64("words").alias("node"), pair_keys("words", least_percent).alias("keys")), "lines")
     distinct = materialize(
-        lines.groupBy("node").agg(F.min("sim").alias("sim"), F.min(F.struct("doc_id", "line_no")).alias("first")), "distinct-lines")
+        lines.groupBy("node").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("keys").alias("keys")), "distinct-lines")
 
     same = Window.partitionBy("key")
-    met = distinct.select("node", "sim", F.explode(block_keys(F.col("sim"))).alias("key")).withColumns({
-        "pivot": F.min(F.struct("node", "sim")).over(same), "last": F.max("node").over(same)})
-    met = materialize(met.where("pivot.node <> last").select(
-        "key", "node", "sim", F.col("pivot.node").alias("pivot"), F.col("pivot.sim").alias("pivot_sim")), "line-meetings")
-    # Most lines meet by chance. Those with a near hash under the key go on.
-    other = met.select(F.col("key").alias("other_key"), F.col("node").alias("other"), F.col("sim").alias("other_sim"))
-    near = (F.col("key") == F.col("other_key")) & (F.col("node") != F.col("other")) & (bits_apart("sim", "other_sim") <= MOST_BITS)
-    meetings = materialize(met.join(other, near, "left_semi"), "near-lines")
+    met = distinct.select("node", F.explode("keys").alias("key")).withColumns({
+        "pivot": F.min("node").over(same), "last": F.max("node").over(same)})
+    meetings = materialize(met.where("pivot <> last").select("key", "node", "pivot"), "line-meetings")
 
     # Words are fetched for these lines, from one place that has each.
     wanted = materialize(
@@ -110,26 +107,23 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
         wanted = F.broadcast(wanted)
     chosen = split.join(wanted, ["doc_id", "line_no"]).select("node", F.explode(F.array(words_of(F.col("line")))).alias("words"))
     # Rows that share an id may differ; only lines that hash to the node count.
-    codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
-    codes = materialize(codes.groupBy("node").agg(F.min("code").alias("code")), "line-codes")
+    codes = chosen.where(F.xxhash64("words") == F.col("node")).select(
+        "node", word_codes(F.col("words")).alias("code"), *[parity(F.col("words"), k).alias(f"bits{k}") for k in range(PARITY_LONGS)])
+    codes = materialize(codes.dropDuplicates(["node"]), "line-codes")
 
     # First each line with the smallest one under its key, then what is still apart.
-    star = meetings.where((F.col("node") != F.col("pivot")) & (bits_apart("sim", "pivot_sim") <= MOST_BITS))
-    links = materialize(_similar(star.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), codes, least_percent), "line-links")
+    star = meetings.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = materialize(_similar(star, codes, least_percent), "line-links")
     roots = materialize(connected_components(links), "line-roots")
-    placed = materialize(
-        meetings.select("key", "node", "sim").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-lines")
-    a, b = (placed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("node", "sim", "root")]) for s in "ab")
-    apart = a.join(b, "key").where(
-        (F.col("a_node") < F.col("b_node")) & (F.col("a_root") != F.col("b_root")) & (bits_apart("a_sim", "b_sim") <= MOST_BITS))
-    more = _similar(apart.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), codes, least_percent)
+    more = _similar(_remaining_pairs(meetings, roots, codes, least_percent), codes, least_percent)
     roots = materialize(connected_components(links.union(more)), "line-roots")
 
     grouped = distinct.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"))
     grouped = grouped.join(kept, "root").select("node", "kept")
     at = F.struct("doc_id", "line_no")
-    return lines.join(grouped, "node").where(at != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    return lines.select("doc_id", "line_no", "node").join(grouped, "node").where(at != F.col("kept")).groupBy("doc_id").agg(
+        F.collect_set("line_no").alias("gone"))
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int = 80) -> DataFrame:

@@ -80,6 +80,36 @@ def test_repeated_lines_stay_once(spark):
     assert found[5].text == "" and len(found) == 5
 
 
+@pytest.mark.parametrize("lengths", [(5, 6, 8, 10), (14, 20, 31), (60, 140)])
+def test_near_equal_lines_match_brute_force(spark, lengths):
+    # Made-up lines of frequent and rare words, and copies with up to a quarter of the words edited.
+    draw = random.Random(sum(lengths))
+    word = lambda: draw.choice(["a", "of", "the", "".join(draw.choices("abcdefgh", k=draw.randint(3, 9)))])
+    lines = [[word() for _ in range(n)] for n in lengths for _ in range(8)]
+    for base in lines[:]:
+        for _ in range(4):
+            copy = list(base)
+            for _ in range(draw.randint(1, max(1, len(base) // 4))):
+                at = draw.randrange(len(copy))
+                copy[at : at + draw.choice([0, 1, 1])] = draw.choice([[], [word()], [word()]])
+            lines.append(copy)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    long_enough = lambda a, b: min(len(a), len(b)) >= 5
+    root = _components(len(lines), lambda a, b: long_enough(lines[a], lines[b]) and (
+        5 * edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))))
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(lines)], "doc_id long, text string")
+    gone = {r.doc_id for r in drop_repeated_lines(rows).collect() if r.n_removed}
+    assert gone == {k for k, r in enumerate(root) if r != k} and gone
+
+
 def test_mix_takes_what_it_plans(documents):
     mix = mixing.mix_sources(documents, block_words=8)
     taken = {r.doc_id: r for r in mixing.taken_words(mix).collect()}
