@@ -1,7 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their words: runs of letters and digits, in lower case. An edit
-of one word changes at most two pairs of neighbouring words. So if two lines are
+Lines are compared by their words: runs of letters and digits, in lower case. In
+scripts without spaces between words, every character counts as one. Lines too short for
+that repeat only if their texts are equal but for case, spaces and sentence marks.
+
+An edit of one word changes at most two pairs of neighbouring words. So if two lines are
 similar enough, and each is indexed by a few more of its pairs than the allowed edits
 can change, taken in one order for all lines, they meet under a pair that both have.
 The longest pairs come first, as they are rare. Lines that meet are verified by edit
@@ -25,8 +28,25 @@ BROADCAST_LINES = 500_000
 PARITY_LONGS = 4
 
 
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: As many of them as make up for one word in the least length of a line.
+UNSPACED_PER_WORD = 2
+
+
+def is_unspaced(line: Column) -> Column:
+    # Lines in ASCII, the most by far, need no search.
+    return (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
+
+
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+    apart = F.when(is_unspaced(line), F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(apart), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def plain_text(line: Column) -> Column:
+    """What short lines are compared by. Other signs stay: C++ is not C#."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Z}.,;:!?…。、，；：！？]+", " "))
 
 
 def pair_keys(words: str, least_percent: int) -> Column:
@@ -89,9 +109,13 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Exploding an array of one keeps the split in one place: it runs once a line.
-    worded = split.select("doc_id", "line_no", F.explode(F.array(words_of(F.col("line")))).alias("words")).where(F.size("words") >= min_words)
+    worded = split.select("doc_id", "line_no", "line", F.explode(F.array(words_of(F.col("line")))).alias("words"))
+    least = F.when(is_unspaced(F.col("line")), UNSPACED_PER_WORD * min_words).otherwise(min_words)
+    is_long, plain = F.size("words") >= least, plain_text(F.col("line"))
+    # Short lines have no keys, so they only meet their equals. Blank ones have no node.
+    node = F.when(is_long, F.xxhash64("words")).when(plain != "", F.xxhash64(plain, F.lit("short")))
     lines = materialize(worded.select(
-        "doc_id", "line_no", F.xxhash64("words").alias("node"), pair_keys("words", least_percent).alias("keys")), "lines")
+        "doc_id", "line_no", node.alias("node"), F.when(is_long, pair_keys("words", least_percent)).alias("keys")).where("node IS NOT NULL"), "lines")
     distinct = materialize(
         lines.groupBy("node").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("keys").alias("keys")), "distinct-lines")
 
@@ -130,7 +154,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 5, least_percent:
     """``documents`` with repeated lines taken out of ``text``, and with ``n_lines``
     (before) and ``n_removed`` added, replacing columns of those names.
 
-    Lines with fewer than ``min_words`` words always stay. Texts of which nothing is
+    Lines with fewer than ``min_words`` words, or twice as many characters of a script
+    without spaces, are compared for equality only. Blank lines always stay. Texts of which nothing is
     left are empty. Null texts stay null, with 0 lines, and rows with a null id keep
     their text. Rows that share an id are treated as one document.
     """

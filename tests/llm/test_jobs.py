@@ -75,11 +75,20 @@ def test_repeated_lines_stay_once(spark):
     rows = [(1, f"{line}\nshort line"), (2, f"  {line.upper()}!\nown words that only this document has\nshort line"), (3, f"{line.replace('six', 'sixth', 1)}"), (4, None), (5, "")]
     found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].text == rows[0][1] and found[1].n_removed == 0
-    assert found[2].text == "own words that only this document has\nshort line" and found[2].n_removed == 1
+    assert found[2].text == "own words that only this document has" and found[2].n_removed == 2
     assert found[4].text is None and found[4].n_lines == 0
     assert found[5].text == "" and len(found) == 5
 
 
+def test_short_and_unspaced_lines_stay_once(spark):
+    # Made-up lines; the last two Chinese ones differ in one character of twenty.
+    long_line = "今天的天气非常好我们一起去公园散步吧朋友"
+    rows = [(1, f"Read more\nC++\n\n第一章\n{long_line}\n---"), (2, f"read more.\nC#\n\n第二章\n{long_line.replace('公', '花')}\n第一章\n---")]
+    found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1]
+    assert found[2].text == "C#\n\n第二章" and found[2].n_removed == 4
+
+
 @pytest.mark.parametrize("lengths", [(5, 6, 8, 10), (14, 20, 31), (60, 140)])
 def test_near_equal_lines_match_brute_force(spark, lengths):
     # Made-up lines of frequent and rare words, and copies with up to a quarter of the words edited.
