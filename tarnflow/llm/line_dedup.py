@@ -23,13 +23,11 @@ from tarnflow.session import materialize
 #: Up to this many lines (24 bytes each), their places are sent to all tasks that
 #: fetch words; beyond it, both sides are shuffled.
 BROADCAST_LINES = 500_000
-#: Longs that hold a line's parity bits: each bit says whether an odd number of its
-#: words falls there. An edit of one word changes two bits at most.
-PARITY_LONGS = 4
 
 
-#: Characters of scripts that put no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer,
+#: kana, and Han. As ranges, which are much faster to search for than script names.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 #: As many of them as make up for one word in the least length of a line.
 UNSPACED_PER_WORD = 2
 
@@ -64,11 +62,20 @@ def pair_keys(words: str, least_percent: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.zip_with(words, following, key))), F.lit(1), changed + 1)
 
 
-def parity(words: Column, k: int) -> Column:
-    """Long ``k`` of the parity bits."""
-    ours = F.filter(F.transform(words, lambda w: F.xxhash64(w)), lambda h: h.bitwiseAND(F.lit(PARITY_LONGS - 1)) == k)
-    bits = F.transform(ours, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseXOR(bit))
+def parity_bits(words: str) -> list[Column]:
+    """Two longs, ``even`` and ``odd``, whose bits say whether an odd number of the words
+    falls there. An edit of one word changes two of the 128 bits at most."""
+    def long_of(chosen: str) -> Column:
+        return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits ^ shiftleft({chosen} & 1L, cast(shiftrightunsigned(xxhash64(w), 58) as int)))")
+
+    return [long_of("~xxhash64(w)").alias("even"), long_of("xxhash64(w)").alias("odd")]
+
+
+def could_be_similar(a: str, b: str, least_percent: int) -> Column:
+    """Whether lengths and parity bits of the rows ``a`` and ``b`` allow the similarity."""
+    differing = sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in ("even", "odd")), F.lit(0))
+    longest, shortest = F.greatest(f"{a}.size", f"{b}.size"), F.least(f"{a}.size", f"{b}.size")
+    return (100 * shortest >= least_percent * longest) & (100 * differing <= 2 * (100 - least_percent) * longest)
 
 
 def word_codes(words: Column) -> Column:
@@ -86,20 +93,15 @@ def _similar(pairs: DataFrame, codes: DataFrame, least_percent: int) -> DataFram
     return pairs.where(F.expr(f"levenshtein(a_code, b_code, {edits}) >= 0")).select("a", "b")
 
 
-def _remaining_pairs(meetings: DataFrame, roots: DataFrame, codes: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs that share a key, lie in different groups so far, and could be similar by
-    their lengths and parity bits."""
-    placed = meetings.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    bits = [f"bits{k}" for k in range(PARITY_LONGS)]
-    placed = materialize(
-        placed.join(unsettled.select("key"), "key").join(codes.select("node", F.length("code").alias("size"), *bits), "node"), "unsettled-lines")
-    a, b = placed.alias("a"), placed.alias("b")
-    differing = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in bits), F.lit(0))
-    longest, shortest = F.greatest("a.size", "b.size"), F.least("a.size", "b.size")
-    possible = (100 * shortest >= least_percent * longest) & (100 * differing <= 2 * (100 - least_percent) * longest)
+def _remaining_pairs(meetings: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs that share a key, lie in different groups so far, and could be similar."""
+    placed = meetings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    same = Window.partitionBy("key")
+    placed = placed.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
+    placed = materialize(placed.where("low <> high").drop("low", "high", "pivot"), "unsettled-lines")
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, met & possible).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    pairs = placed.alias("a").join(placed.alias("b"), met & could_be_similar("a", "b", least_percent))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -114,15 +116,20 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     is_long, plain = F.size("words") >= least, plain_text(F.col("line"))
     # Short lines have no keys, so they only meet their equals. Blank ones have no node.
     node = F.when(is_long, F.xxhash64("words")).when(plain != "", F.xxhash64(plain, F.lit("short")))
-    lines = materialize(worded.select(
-        "doc_id", "line_no", node.alias("node"), F.when(is_long, pair_keys("words", least_percent)).alias("keys")).where("node IS NOT NULL"), "lines")
+    indexed = F.struct(F.size("words").alias("size"), *parity_bits("words"), pair_keys("words", least_percent).alias("keys"))
+    lines = materialize(worded.select("doc_id", "line_no", node.alias("node"), F.when(is_long, indexed).alias("index")), "lines").where("node IS NOT NULL")
     distinct = materialize(
-        lines.groupBy("node").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("keys").alias("keys")), "distinct-lines")
+        lines.groupBy("node").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("index").alias("index")), "distinct-lines")
 
     same = Window.partitionBy("key")
-    met = distinct.select("node", F.explode("keys").alias("key")).withColumns({
-        "pivot": F.min("node").over(same), "last": F.max("node").over(same)})
-    meetings = materialize(met.where("pivot <> last").select("key", "node", "pivot"), "line-meetings")
+    met = distinct.select("node", F.explode("index.keys").alias("key")).withColumns({
+        "low": F.min("node").over(same), "high": F.max("node").over(same)})
+    met = met.where("low <> high").select("key", "node").join(distinct.select("node", "index.size", "index.even", "index.odd"), "node")
+    met = materialize(met, "line-meetings")
+    # Most lines meet by chance. Those that could be similar to another one go on.
+    near = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & could_be_similar("a", "b", least_percent)
+    near = met.alias("a").join(met.alias("b"), near, "left_semi")
+    meetings = materialize(near.withColumn("pivot", F.min("node").over(same)), "near-lines")
 
     # Words are fetched for these lines, from one place that has each.
     wanted = materialize(
@@ -131,15 +138,14 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
         wanted = F.broadcast(wanted)
     chosen = split.join(wanted, ["doc_id", "line_no"]).select("node", F.explode(F.array(words_of(F.col("line")))).alias("words"))
     # Rows that share an id may differ; only lines that hash to the node count.
-    codes = chosen.where(F.xxhash64("words") == F.col("node")).select(
-        "node", word_codes(F.col("words")).alias("code"), *[parity(F.col("words"), k).alias(f"bits{k}") for k in range(PARITY_LONGS)])
-    codes = materialize(codes.dropDuplicates(["node"]), "line-codes")
+    codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
+    codes = materialize(codes.groupBy("node").agg(F.min("code").alias("code")), "line-codes")
 
     # First each line with the smallest one under its key, then what is still apart.
     star = meetings.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = materialize(_similar(star, codes, least_percent), "line-links")
     roots = materialize(connected_components(links), "line-roots")
-    more = _similar(_remaining_pairs(meetings, roots, codes, least_percent), codes, least_percent)
+    more = _similar(_remaining_pairs(meetings, roots, least_percent), codes, least_percent)
     roots = materialize(connected_components(links.union(more)), "line-roots")
 
     grouped = distinct.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
