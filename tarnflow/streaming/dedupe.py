@@ -66,12 +66,13 @@ class RepeatFilter:
         except AnalysisException:
             return self.spark.createDataFrame([], _SEEN)
 
-    def _latest(self) -> int | None:
+    def _latest(self, before_batch: int | None = None) -> int | None:
+        """The latest timestamp seen, by the batches before ``before_batch`` if given."""
         try:
-            row = self.spark.read.schema(_MARKS).parquet(os.path.join(self.work_dir, "marks")).agg(
-                F.max("max_micros")
-            ).first()
-            return row[0]
+            marks = self.spark.read.schema(_MARKS).parquet(os.path.join(self.work_dir, "marks"))
+            if before_batch is not None:
+                marks = marks.where(F.col("batch_id") < before_batch)
+            return marks.agg(F.max("max_micros")).first()[0]
         except AnalysisException:
             return None
 
@@ -106,7 +107,8 @@ class RepeatFilter:
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch entry point."""
         spark = batch.sparkSession
-        before = self._latest()
+        # A batch that failed may have left its own mark; what it had to decide is still open.
+        before = self._latest(before_batch=batch_id)
         prev_mark = None if before is None else before - self.lateness_micros
         stage = os.path.join(self.work_dir, "staged", f"batch_id={batch_id}")
         batch.select("topic", "partition", "offset", "timestamp", "value").write.mode("overwrite").parquet(stage)

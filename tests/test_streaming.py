@@ -170,6 +170,24 @@ def test_stream_dedupe_matches_batch_across_batches(spark, data_dir, scratch):
     assert got == want
 
 
+def test_stream_dedupe_loses_nothing_when_a_batch_is_retried(spark, scratch, monkeypatch):
+    from tarnflow.streaming.dedupe import RepeatFilter
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "offset long, hour int, value string").selectExpr(
+            "'t' AS topic", "0 AS partition", "offset", "timestamp_seconds(hour * 3600) AS timestamp", "encode(value, 'UTF-8') AS value")
+
+    repeats = RepeatFilter(spark, scratch)
+    repeats.load(batch((0, 100, "a"), (1, 102, "b"), (2, 102, "b")), 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(RepeatFilter, "_decide", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            repeats.load(batch((3, 120, "c")), 1)
+    repeats.load(batch((3, 120, "c")), 1)
+    repeats.drain()
+    assert sorted(r.offset for r in repeats.kept.read().collect()) == [0, 1, 3]
+
+
 def test_archive_and_hourly_counts_survive_restart(spark, scratch, topic):
     from tarnflow.sinks.files import archive_topic
     from tarnflow.streaming.monitors import (
