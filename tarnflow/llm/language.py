@@ -80,6 +80,15 @@ def to_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     return out[~(gap & np.concatenate([[True], gap[:-1]]))]
 
 
+def even_shares(sizes: list[int], total: int) -> list[int]:
+    """``total`` shared evenly; what small ones cannot use goes to the others."""
+    shares = [0] * len(sizes)
+    for done, k in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
+        shares[k] = min(sizes[k], total // (len(sizes) - done))
+        total -= shares[k]
+    return shares
+
+
 def train(texts: dict[str, list[str]], letters: int = 94, sample_symbols: int = 20_000) -> LanguageModel:
     """Fit the automata. Every language gets the same amount of training text,
     as far as it has that much, so that phrase counts compare."""
@@ -91,7 +100,8 @@ def train(texts: dict[str, list[str]], letters: int = 94, sample_symbols: int =
     languages, tables, roots, bits, start = [], [], [], [], 0
     for language in sorted(texts):
         parts = [to_symbols(t, symbols) for t in texts[language]]
-        sample = np.concatenate([np.zeros(0, np.uint8), *parts])[:sample_symbols]
+        shares = even_shares([len(p) for p in parts], sample_symbols)
+        sample = np.concatenate([np.zeros(0, np.uint8), *[p[:n] for p, n in zip(parts, shares, strict=True)]])
         if not (sample != SEPARATOR).any():
             continue
         table = suffix_automaton(sample, FIRST_LETTER + letters)
@@ -167,17 +177,17 @@ def training_texts(labelled: DataFrame, per_language: int = 40) -> dict[str, lis
     return texts
 
 
-def identify_languages(documents: DataFrame, labelled: DataFrame, per_language: int = 40) -> DataFrame:
+def identify_languages(documents: DataFrame, labelled: DataFrame, per_language: int = 40, sample_symbols: int = 20_000) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` added (replacing columns of
     those names), learned from the texts and ``lang`` of ``labelled``.
 
-    The training sample is bounded: whole texts of ``per_language`` documents, of
-    which the automaton takes the first 20,000 symbols. Null texts and texts
+    The training sample is bounded: ``sample_symbols`` symbols for each language, shared
+    evenly over the beginnings of ``per_language`` documents. Null texts and texts
     without a letter get ``und`` and score 0, and so does everything when no row
     is labelled. Repeated rows stay.
     """
     documents = documents.drop("lang_pred", "score")
-    model = documents.sparkSession.sparkContext.broadcast(train(training_texts(labelled, per_language)))
+    model = documents.sparkSession.sparkContext.broadcast(train(training_texts(labelled, per_language), sample_symbols=sample_symbols))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
