@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from tarnflow.llm.batches import map_batches, slices, texts_of
 
 UNDETERMINED = "und"
-#: Symbols: 0 parts words, 1 is any letter outside the training alphabet.
+#: Symbols: 0 parts words, 1 begins a letter outside the training alphabet. Three more
+#: symbols follow it, the digits of the letter's code point.
 SEPARATOR, OTHER_LETTER, FIRST_LETTER = 0, 1, 2
 #: A text is parsed in pieces of this many symbols, many pieces side by side.
 PIECE = 512
+#: No letter has a higher code point. Three digits hold it from 64 letters on.
+LAST_LETTER = 0x3FFFF
 
 
 @dataclass
@@ -72,12 +75,22 @@ def suffix_automaton(text: np.ndarray, n_symbols: int) -> np.ndarray:
     return table
 
 
-def to_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
+def to_symbols(text: str, symbols: np.ndarray, letters: int) -> np.ndarray:
     """Lower-cased letters as symbols, with one separator for all between words."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     out = symbols[np.minimum(codes, len(symbols) - 1)]
     gap = out == SEPARATOR
-    return out[~(gap & np.concatenate([[True], gap[:-1]]))]
+    kept = ~(gap & np.concatenate([[True], gap[:-1]]))
+    out, codes = out[kept], codes[kept]
+    other = out == OTHER_LETTER
+    if not other.any():
+        return out
+    length = np.where(other, 4, 1)
+    at, codes = (np.cumsum(length) - length)[other], codes[other]
+    out = np.repeat(out, length)
+    for place, unit in enumerate((letters**2, letters, 1), 1):
+        out[at + place] = FIRST_LETTER + codes // unit % letters
+    return out
 
 
 def even_shares(sizes: list[int], total: int) -> list[int]:
@@ -93,13 +106,12 @@ def train(texts: dict[str, list[str]], letters: int = 94, sample_symbols: int =
     """Fit the automata. Every language gets the same amount of training text,
     as far as it has that much, so that phrase counts compare."""
     counts = Counter(c for group in texts.values() for t in group for c in t.lower() if c.isalpha())
-    symbols = np.array([OTHER_LETTER if chr(c).isalpha() else SEPARATOR for c in range(0x10000)] + [SEPARATOR], np.uint8)
+    symbols = np.array([OTHER_LETTER if chr(c).isalpha() else SEPARATOR for c in range(LAST_LETTER + 1)] + [SEPARATOR], np.uint8)
     for k, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:letters]):
-        if ord(c) < 0x10000:
-            symbols[ord(c)] = FIRST_LETTER + k
+        symbols[ord(c)] = FIRST_LETTER + k
     languages, tables, roots, bits, start = [], [], [], [], 0
     for language in sorted(texts):
-        parts = [to_symbols(t, symbols) for t in texts[language]]
+        parts = [to_symbols(t, symbols, letters) for t in texts[language]]
         shares = even_shares([len(p) for p in parts], sample_symbols)
         sample = np.concatenate([np.zeros(0, np.uint8), *[p[:n] for p, n in zip(parts, shares, strict=True)]])
         if not (sample != SEPARATOR).any():
@@ -116,7 +128,7 @@ def train(texts: dict[str, list[str]], letters: int = 94, sample_symbols: int =
 
 def phrase_counts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each text: phrases needed by each language, and the symbols parsed."""
-    coded = [to_symbols(t, model.symbols) for t in texts]
+    coded = [to_symbols(t, model.symbols, model.moves.shape[1] - FIRST_LETTER) for t in texts]
     pieces = [(row, c[k : k + PIECE]) for row, c in enumerate(coded) for k in range(0, len(c), PIECE)]
     pieces.sort(key=lambda p: -len(p[1]))
     phrases = np.zeros((len(model.roots), len(texts)))
