@@ -12,6 +12,8 @@ from tarnflow.llm.language import identify_languages
 from tarnflow.llm.line_dedup import drop_repeated_lines
 from tarnflow.llm.mixing import mix_sources, taken_words
 from tarnflow.llm.ngram_join import join_similar
+from tarnflow.llm.personal_data import describe_personal_data, find_personal_data
+from tarnflow.llm.phrases import find_collocations
 from tarnflow.llm.quality_ranking import rank_quality
 from tarnflow.llm.quality_rules import BASE_COUNTS, judge_quality
 from tarnflow.llm.token_counts import count_tokens
@@ -95,3 +97,13 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with each repeated line kept in one place only."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hang together most."""
+    return find_collocations(_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document has e-mail addresses, IP addresses, card and phone numbers."""
+    return describe_personal_data(find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text")))
