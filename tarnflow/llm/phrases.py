@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,23 +30,33 @@ PIECE_ENDS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _ENDS, _IN_WORD = (np.isin(np.arange(256), list(s)) for s in (PIECE_ENDS, PIECE_ENDS + SPACES))
 _IN_WORD = ~_IN_WORD
 #: Text bytes in one part of a relation; a longer single text is one part.
-PART_BYTES = 1_000_000
+PART_BYTES = 300_000
+#: Bytes of a relation that a Python worker gets at once.
+BATCH_BYTES = 8 << 20
 #: Bits of the filter for frequent phrases, a multiple of 2**15. Rare phrases that it
 #: lets through cost time only. Use more for a larger corpus.
 FILTER_BITS = 1 << 26
-#: A part of a relation: for each occurrence its distance to the one before, and its
-#: phrase as a place in the list of the part's phrases.
-_PART = "lang string, words long, steps array<int>, phrase array<int>, phrases array<string>, counts array<long>"
+#: A part of a relation. The next length reads ``places`` only, the counting only the lists.
+_PART = "lang string, words long, places array<binary>, phrases array<string>, counts array<long>"
 
 
 def _part(lang: str, words: int, at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    counts = np.bincount(phrase, minlength=len(phrases))
+    """``places`` has, each compressed, the distance of every occurrence to the one before,
+    its phrase as a number, and the phrases, which have no line breaks."""
+    numbers = (np.diff(at, prepend=0).astype(np.int32), phrase.astype(np.int32))
+    phrases = phrases.cast(pa.string())
+    packed = [zstandard.compress(data, 1) for data in (*(n.tobytes() for n in numbers), "\n".join(phrases.to_pylist()).encode())]
     lists = [
-        pa.array([np.diff(at, prepend=0).astype(np.int32)], pa.list_(pa.int32())), pa.array([phrase.astype(np.int32)], pa.list_(pa.int32())),
-        pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases.cast(pa.string())), pa.array([counts], pa.list_(pa.int64())),
+        pa.array([packed], pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases),
+        pa.array([np.bincount(phrase, minlength=len(phrases))], pa.list_(pa.int64())),
     ]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([words], pa.int64()), *lists], names=["lang", "words", "steps", "phrase", "phrases", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([words], pa.int64()), *lists], names=["lang", "words", "places", "phrases", "counts"])
+
+
+def _unpack(places: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Positions, phrase numbers and phrases of a part."""
+    steps, phrase, names = map(zstandard.decompress, places)
+    return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64), np.frombuffer(phrase, np.int32), names.decode().split("\n")
 
 
 def _word_part(lang: str, texts: pa.Array) -> pa.RecordBatch:
@@ -109,18 +120,19 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
 
 def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """The relation of phrases with one word more, from frequent ones only."""
-    bits = relation.sparkSession.sparkContext.broadcast(_frequent_bits(frequent))
+    spark = relation.sparkSession
+    bits = spark.sparkContext.broadcast(_frequent_bits(frequent))
+    # Rows are whole parts here, so their number does not bound a batch.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 lang, words = batch.column("lang")[row].as_py(), batch.column("words")[row].as_py()
-                steps, phrase, phrases = (batch.column(c)[row].values for c in ("steps", "phrase", "phrases"))
-                names = phrases.to_pylist()
+                at, phrase, names = _unpack(batch.column("places")[row].as_py())
                 # Spark's xxhash64 is XXH64 with the seed 42, read as a signed number.
                 hashes = np.array([xxhash.xxh64_intdigest(_key(lang, p), 42) for p in names], np.uint64) % np.uint64(FILTER_BITS)
                 often = (bits.value[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at, phrase = np.cumsum(steps.to_numpy(), dtype=np.int64), phrase.to_numpy()
                 kept = often[phrase] if len(phrase) else np.zeros(0, bool)
                 at, phrase = at[kept], phrase[kept].astype(np.int64)
                 adjacent = np.flatnonzero(np.diff(at) == 1)
@@ -130,13 +142,15 @@ def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                     joined = [f"{names[p // len(names)]} {names[p % len(names)].rpartition(' ')[2]}" for p in pairs.tolist()]
                     yield _part(lang, words, at[adjacent], new, pa.array(joined, pa.string()))
 
-    return map_batches(relation, task, _PART)
+    return map_batches(relation.select("lang", "words", "places"), task, _PART)
 
 
 def _write(relation: DataFrame, name: str) -> DataFrame:
-    """The relation written and read back. Small row groups bound what a reader holds."""
+    """The relation written and read back. Its rows are large, and a reader holds whole
+    pages, so both page and row group are measured after every row, not every hundred."""
     path = new_work_dir(relation.sparkSession, name)
-    relation.write.option("parquet.block.size", 16 << 20).parquet(path)
+    checks = {f"parquet.{part}.size.row.check.{bound}": 1 for part in ("page", "block") for bound in ("min", "max")}
+    relation.write.options(**checks, **{"parquet.block.size": 16 << 20}).parquet(path)
     return relation.sparkSession.read.parquet(path)
 
 
