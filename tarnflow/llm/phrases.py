@@ -36,27 +36,35 @@ BATCH_BYTES = 8 << 20
 #: Bits of the filter for frequent phrases, a multiple of 2**15. Rare phrases that it
 #: lets through cost time only. Use more for a larger corpus.
 FILTER_BITS = 1 << 26
-#: A part of a relation. The next length reads ``places`` only, the counting only the lists.
-_PART = "lang string, words long, places array<binary>, phrases array<string>, counts array<long>"
+#: A part of a relation, packed, with its number of words.
+_PART = "lang string, words long, steps binary, phrase binary, phrases binary"
 
 
-def _part(lang: str, words: int, at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """``places`` has, each compressed, the distance of every occurrence to the one before,
-    its phrase as a number, and the phrases, which have no line breaks."""
-    numbers = (np.diff(at, prepend=0).astype(np.int32), phrase.astype(np.int32))
-    phrases = phrases.cast(pa.string())
-    packed = [zstandard.compress(data, 1) for data in (*(n.tobytes() for n in numbers), "\n".join(phrases.to_pylist()).encode())]
-    lists = [
-        pa.array([packed], pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases),
-        pa.array([np.bincount(phrase, minlength=len(phrases))], pa.list_(pa.int64())),
-    ]
-    return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([words], pa.int64()), *lists], names=["lang", "words", "places", "phrases", "counts"])
+def _part(lang: str, words: int, at: np.ndarray, phrase: np.ndarray, phrases: list[str]) -> pa.RecordBatch:
+    """The distance of every occurrence to the one before, its phrase as a number, and the
+    phrases, which have no line breaks."""
+    steps = np.diff(at, prepend=0).astype(np.int32).tobytes()
+    packed = [zstandard.compress(data, 1) for data in (steps, phrase.astype(np.int32).tobytes(), "\n".join(phrases).encode())]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang]), pa.array([words], pa.int64()), *(pa.array([p]) for p in packed)], names=["lang", "words", "steps", "phrase", "phrases"])
 
 
-def _unpack(places: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Positions, phrase numbers and phrases of a part."""
-    steps, phrase, names = map(zstandard.decompress, places)
-    return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64), np.frombuffer(phrase, np.int32), names.decode().split("\n")
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, list[str]]]:
+    """The arguments that each part was made from."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            lang, words, *packed = (column[row].as_py() for column in batch.columns)
+            steps, phrase, phrases = map(zstandard.decompress, packed)
+            at = np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64)
+            yield lang, words, at, np.frombuffer(phrase, np.int32), phrases.decode().split("\n")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each part has each of its phrases."""
+    for lang, _, _, phrase, phrases in _parts(batches):
+        if len(phrase):
+            counts = pa.array(np.bincount(phrase, minlength=len(phrases)))
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases), counts], names=["lang", "phrase", "n"])
 
 
 def _word_part(lang: str, texts: pa.Array) -> pa.RecordBatch:
@@ -75,7 +83,7 @@ def _word_part(lang: str, texts: pa.Array) -> pa.RecordBatch:
     piece = np.cumsum(breaks)[starts]
     codes, words = encode_words(data, starts, ends)
     at = np.arange(1, len(starts) + 1) + np.cumsum(np.diff(piece, prepend=0) > 0)
-    return _part(lang, len(starts), at, codes, words)
+    return _part(lang, len(starts), at, codes, words.cast(pa.large_string()).to_pylist())
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,31 +134,27 @@ def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lang, words = batch.column("lang")[row].as_py(), batch.column("words")[row].as_py()
-                at, phrase, names = _unpack(batch.column("places")[row].as_py())
-                # Spark's xxhash64 is XXH64 with the seed 42, read as a signed number.
-                hashes = np.array([xxhash.xxh64_intdigest(_key(lang, p), 42) for p in names], np.uint64) % np.uint64(FILTER_BITS)
-                often = (bits.value[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                kept = often[phrase] if len(phrase) else np.zeros(0, bool)
-                at, phrase = at[kept], phrase[kept].astype(np.int64)
-                adjacent = np.flatnonzero(np.diff(at) == 1)
-                pairs, new = np.unique(phrase[adjacent] * len(names) + phrase[adjacent + 1], return_inverse=True)
-                if len(pairs):
-                    # The second phrase overlaps the first in all but its last word.
-                    joined = [f"{names[p // len(names)]} {names[p % len(names)].rpartition(' ')[2]}" for p in pairs.tolist()]
-                    yield _part(lang, words, at[adjacent], new, pa.array(joined, pa.string()))
-
-    return map_batches(relation.select("lang", "words", "places"), task, _PART)
+        for lang, words, at, phrase, names in _parts(batches):
+            # Spark's xxhash64 is XXH64 with the seed 42, read as a signed number.
+            hashes = np.array([xxhash.xxh64_intdigest(_key(lang, p), 42) for p in names], np.uint64) % np.uint64(FILTER_BITS)
+            often = (bits.value[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            kept = often[phrase] if len(phrase) else np.zeros(0, bool)
+            at, phrase = at[kept], phrase[kept].astype(np.int64)
+            adjacent = np.flatnonzero(np.diff(at) == 1)
+            pairs, new = np.unique(phrase[adjacent] * len(names) + phrase[adjacent + 1], return_inverse=True)
+            if len(pairs):
+                # The second phrase overlaps the first in all but its last word.
+                joined = [f"{names[p // len(names)]} {names[p % len(names)].rpartition(' ')[2]}" for p in pairs.tolist()]
+                yield _part(lang, words, at[adjacent], new, joined)
+
+    return map_batches(relation, task, _PART)
 
 
 def _write(relation: DataFrame, name: str) -> DataFrame:
     """The relation written and read back. Its rows are large, and a reader holds whole
-    pages, so both page and row group are measured after every row, not every hundred."""
+    pages, so their size is checked after every row, not every hundred."""
     path = new_work_dir(relation.sparkSession, name)
-    checks = {f"parquet.{part}.size.row.check.{bound}": 1 for part in ("page", "block") for bound in ("min", "max")}
-    relation.write.options(**checks, **{"parquet.block.size": 16 << 20}).parquet(path)
+    relation.write.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1).parquet(path)
     return relation.sparkSession.read.parquet(path)
 
 
@@ -165,8 +169,7 @@ def frequent_phrases(documents: DataFrame, most_words: int = 4, least_count: int
     for size in range(1, most_words + 1):
         if size > 1:
             relation = _write(_longer(relation, frequent), "phrase-places")
-        counted = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p"))
-        groups = counted.groupBy("lang", F.col("p.phrases").alias("phrase")).agg(F.sum("p.counts").alias("n"))
+        groups = map_batches(relation, _count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         frequent = materialize(
             groups.where(F.col("n") >= least_count).select("lang", "phrase", F.lit(size).alias("size"), "n"), "frequent-phrases")
         found = found.union(frequent) if found else frequent
