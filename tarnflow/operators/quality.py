@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions import records as R
 from tarnflow.functions.payload import utf8_text
+from tarnflow.functions.sphere import coordinate_problem
 from tarnflow.operators.keys import check_keys
 from tarnflow.operators.topic_stats import utc_day
 from tarnflow.schema import COORDINATE_FIELDS, MESSAGE_ID, RECORD_FIELDS
@@ -61,12 +62,7 @@ def coordinate_validation(messages: DataFrame) -> DataFrame:
     """Keyed records whose coordinates are missing (NaN included), both zero,
     or outside -180..180 / -90..90."""
     d = R.decode_messages(messages, normalize=True)
-    lon, lat = F.col("longitude"), F.col("latitude")
-    problem = (
-        F.when(lon.isNull() | lat.isNull(), F.lit("missing"))
-        .when((lon == 0) & (lat == 0), F.lit("zero"))
-        .when((lon < -180) | (lon > 180) | (lat < -90) | (lat > 90), F.lit("out_of_range"))
-    )
+    problem = coordinate_problem(F.col("longitude"), F.col("latitude"))
     return (
         d.where(F.col("osm_id").isNotNull())
         .select(*MESSAGE_ID, "osm_id", problem.alias("problem"))

@@ -1,41 +1,53 @@
-"""Appending to a database table through Spark's JDBC writer.
-
-The keyed loader works against :class:`tarnflow.sinks.keyed_table.KeyedTable`.
-When the target is a database table instead, apply the key rules first
-(:func:`tarnflow.operators.keys.check_keys` against :func:`read_keys`) and append
-the accepted rows; the table's own primary key stays the backstop. Each Spark
-partition writes in its own transaction, so size ``num_partitions`` to what the
-database accepts.
-"""
+"""A keyed table in a database, through Spark's JDBC source."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-def append_jdbc(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: Mapping[str, str],
-    batch_size: int = 10_000,
-    num_partitions: int | None = None,
-) -> None:
-    """Append ``df`` to ``table``; ``properties`` holds driver, user, password."""
-    writer = df.write.mode("append").format("jdbc").option("url", url).option("dbtable", table)
-    writer = writer.option("batchsize", str(batch_size))
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
-    for k, v in properties.items():
-        writer = writer.option(k, v)
-    writer.save()
-
-
-def read_keys(spark: SparkSession, url: str, table: str, key: str, properties: Mapping[str, str]) -> DataFrame:
-    """The key column of a database table, for key checks before an append."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", f"SELECT {key} FROM {table}")
-    for k, v in properties.items():
-        reader = reader.option(k, v)
-    return reader.load()
+from pyspark.sql import types as T
+
+#: Column types of a PostgreSQL table for the types that records have.
+SQL_TYPES = {
+    T.IntegerType(): "INTEGER", T.LongType(): "BIGINT", T.FloatType(): "REAL", T.DoubleType(): "DOUBLE PRECISION",
+    T.StringType(): "TEXT", T.BooleanType(): "BOOLEAN", T.TimestampType(): "TIMESTAMP WITH TIME ZONE", T.DateType(): "DATE",
+}
+
+
+def create_statement(table: str, schema: T.StructType, key: str) -> str:
+    """SQL that creates the table with its primary key unless it exists."""
+    columns = [f'"{f.name}" {SQL_TYPES[f.dataType]}' + ("" if f.nullable and f.name != key else " NOT NULL") for f in schema.fields]
+    return f'CREATE TABLE IF NOT EXISTS {table} ({", ".join(columns)}, PRIMARY KEY ("{key}"))'
+
+
+@dataclass
+class DatabaseTable:
+    """``properties`` holds driver, user and password. Each Spark partition writes in
+    its own transaction, so ``connections`` bounds both."""
+
+    spark: SparkSession
+    url: str
+    table: str
+    schema: T.StructType
+    key: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    batch_size: int = 10_000
+    connections: int = 8
+
+    def _read(self, query: str, **options: str) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(**self.properties, **options)
+        return reader.option("url", self.url).option("query", query).load()
+
+    def ensure(self) -> None:
+        """Create the table with its primary key when absent; never alter an existing one."""
+        # Spark's writer cannot declare a primary key, but a reader's session may run a statement first.
+        self._read("SELECT 1 AS one", sessionInitStatement=create_statement(self.table, self.schema, self.key)).collect()
+
+    def keys(self) -> DataFrame:
+        return self._read(f'SELECT "{self.key}" FROM {self.table}')
+
+    def append(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("append").format("jdbc").options(**self.properties)
+        writer = writer.option("url", self.url).option("dbtable", self.table).option("batchsize", self.batch_size)
+        writer.option("numPartitions", self.connections).save()
