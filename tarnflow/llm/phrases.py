@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _IN_WORD = ~_IN_WORD
 #: Text bytes in one part of a relation; a longer single text is one part.
 PART_BYTES = 300_000
 #: Bytes of a relation that a Python worker gets at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Bits of the filter for frequent phrases, a multiple of 2**15. Rare phrases that it
 #: lets through cost time only. Use more for a larger corpus.
 FILTER_BITS = 1 << 26
@@ -59,12 +60,14 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nda
             yield lang, words, at, np.frombuffer(phrase, np.int32), phrases.decode().split("\n")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each part has each of its phrases."""
-    for lang, _, _, phrase, phrases in _parts(batches):
-        if len(phrase):
-            counts = pa.array(np.bincount(phrase, minlength=len(phrases)))
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases), counts], names=["lang", "phrase", "n"])
+def _slots(lang: str, phrases: list[str]) -> np.ndarray:
+    """Each phrase's bit in the filter."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(f"{lang} {phrase}".encode()) for phrase in phrases], np.uint64)
+    return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _passed(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
 def _word_part(lang: str, texts: pa.Array) -> pa.RecordBatch:
@@ -111,34 +114,43 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield release(lang)
 
 
-def _key(lang: str, phrase: str) -> bytes:
-    return f"{lang} {phrase}".encode()
+def _frequent_bits(relation: DataFrame, least_count: int) -> Broadcast:
+    """A filter of fixed size that lets every frequent phrase pass, and few others."""
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, _, phrase, phrases in _parts(batches):
+            if len(phrase):
+                counts = np.bincount(phrase, minlength=len(phrases))
+                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, phrases)), pa.array(counts)], names=["slot", "n"])
 
-def _frequent_bits(frequent: DataFrame) -> np.ndarray:
-    """A filter of fixed size with a bit set for every frequent phrase."""
-    bit = F.pmod(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), F.lit(FILTER_BITS))
-    buckets = frequent.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bit % 32768)").alias("bits"))
+    slots = map_batches(relation, task, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    bits = slots.groupBy(F.expr("slot div 32768").alias("piece")).agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits"))
     table = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in buckets.toLocalIterator():
-        table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
+    for row in bits.toLocalIterator():
+        table[row.piece] = np.frombuffer(row.bits, np.uint8)
+    return relation.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+
+def _counted(relation: DataFrame, bits: Broadcast) -> DataFrame:
+    """How often the phrases that pass the filter occur."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, _, phrase, phrases in _parts(batches):
+            if len(phrase):
+                kept = np.flatnonzero(_passed(bits.value, _slots(lang, phrases)))
+                counts = np.bincount(phrase, minlength=len(phrases))[kept]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(kept)), pa.array([phrases[k] for k in kept], pa.string()), pa.array(counts)], names=["lang", "phrase", "n"])
+
+    return map_batches(relation, task, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The relation of phrases with one word more, from frequent ones only."""
-    spark = relation.sparkSession
-    bits = spark.sparkContext.broadcast(_frequent_bits(frequent))
-    # Rows are whole parts here, so their number does not bound a batch.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+def _longer(relation: DataFrame, bits: Broadcast) -> DataFrame:
+    """The relation of phrases with one word more, from those that pass the filter only."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, at, phrase, names in _parts(batches):
-            # Spark's xxhash64 is XXH64 with the seed 42, read as a signed number.
-            hashes = np.array([xxhash.xxh64_intdigest(_key(lang, p), 42) for p in names], np.uint64) % np.uint64(FILTER_BITS)
-            often = (bits.value[hashes >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            kept = often[phrase] if len(phrase) else np.zeros(0, bool)
+            kept = _passed(bits.value, _slots(lang, names))[phrase] if len(phrase) else np.zeros(0, bool)
             at, phrase = at[kept], phrase[kept].astype(np.int64)
             adjacent = np.flatnonzero(np.diff(at) == 1)
             pairs, new = np.unique(phrase[adjacent] * len(names) + phrase[adjacent + 1], return_inverse=True)
@@ -162,16 +174,18 @@ def frequent_phrases(documents: DataFrame, most_words: int = 4, least_count: int
     """``lang``, ``phrase``, ``size`` (in words) and ``n`` for every phrase of up to
     ``most_words`` words that occurs ``least_count`` times in its language, and
     ``lang`` and ``total`` with the number of words of each language."""
+    # A relation's rows are whole parts, so their number does not bound a batch.
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     texts = documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     relation = _write(map_batches(texts, _list_words, _PART), "phrase-places")
     totals = relation.groupBy("lang").agg(F.sum("words").alias("total"))
-    found = None
+    found = bits = None
     for size in range(1, most_words + 1):
         if size > 1:
-            relation = _write(_longer(relation, frequent), "phrase-places")
-        groups = map_batches(relation, _count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        frequent = materialize(
-            groups.where(F.col("n") >= least_count).select("lang", "phrase", F.lit(size).alias("size"), "n"), "frequent-phrases")
+            relation = _write(_longer(relation, bits), "phrase-places")
+        bits = _frequent_bits(relation, least_count)
+        frequent = _counted(relation, bits).where(F.col("n") >= least_count)
+        frequent = materialize(frequent.select("lang", "phrase", F.lit(size).alias("size"), "n"), "frequent-phrases")
         found = found.union(frequent) if found else frequent
     return found, totals
 
