@@ -37,6 +37,8 @@ BATCH_BYTES = 4 << 20
 #: Bits of the filter for frequent phrases, a multiple of 2**15. Rare phrases that it
 #: lets through cost time only. Use more for a larger corpus.
 FILTER_BITS = 1 << 26
+#: Occurrences whose slots in the filter a task holds before it hands them on.
+SLOTS_HELD = 2_000_000
 #: A part of a relation, packed, with its number of words.
 _PART = "lang string, words long, steps binary, phrase binary, phrases binary"
 
@@ -115,18 +117,48 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_bits(relation: DataFrame, least_count: int) -> Broadcast:
-    """A filter of fixed size that lets every frequent phrase pass, and few others."""
+    """A filter of fixed size that lets every frequent phrase pass, and few others.
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, _, phrase, phrases in _parts(batches):
-            if len(phrase):
-                counts = np.bincount(phrase, minlength=len(phrases))
-                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, phrases)), pa.array(counts)], names=["slot", "n"])
+    Most phrases are rare, so what is shuffled must be small: for each piece of the
+    filter, the low 15 bits of the slots in it. A slot is listed once for each occurrence, up to
+    ``least_count`` times, which is all that matters for reaching it.
+    """
+
+    def packed(slots: np.ndarray) -> pa.RecordBatch:
+        slots.sort()
+        pieces, first = np.unique(slots >> 15, return_index=True)
+        offsets = pa.array(np.append(first, len(slots)).astype(np.int32) * 2)
+        low = pa.py_buffer((slots & 32767).astype(np.uint16))
+        lists = pa.BinaryArray.from_buffers(pa.binary(), len(pieces), [None, offsets.buffers()[1], low])
+        return pa.RecordBatch.from_arrays([pa.array(pieces), lists], names=["piece", "slots"])
 
-    slots = map_batches(relation, task, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    bits = slots.groupBy(F.expr("slot div 32768").alias("piece")).agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits"))
+    def list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for lang, _, _, phrase, phrases in _parts(batches):
+            counts = np.bincount(phrase, minlength=len(phrases))
+            held.append(np.repeat(_slots(lang, phrases), np.minimum(counts, least_count)))
+            size += len(held[-1])
+            if size > SLOTS_HELD:
+                yield packed(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield packed(np.concatenate(held))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, slots in zip(batch.column("piece").to_pylist(), batch.column("slots"), strict=True):
+                found = np.bincount(np.frombuffer(slots.as_buffer(), np.uint16), minlength=32768).astype(np.int32)
+                # No count need go beyond the least one, so none overflows.
+                counts[piece] = np.minimum(counts.get(piece, 0) + found, least_count)
+        for piece, count in counts.items():
+            bits = np.packbits(count >= least_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([bits])], names=["piece", "bits"])
+
+    # A fixed number of partitions bounds the counts that one task holds.
+    listed = map_batches(relation, list_slots, "piece long, slots binary").repartition(64, "piece")
     table = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in bits.toLocalIterator():
+    for row in map_batches(listed, add_up, "piece long, bits binary").toLocalIterator():
         table[row.piece] = np.frombuffer(row.bits, np.uint8)
     return relation.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
