@@ -7,7 +7,7 @@ import time
 import zlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,43 @@ BLANK_COLUMN = "Unnamed: 10"
 def encoded_rows(files: DataFrame, drop=(BLANK_COLUMN,), strict: bool = True) -> DataFrame:
     """Selected workbooks read, aligned by column name, stripped of ``drop``
     and encoded: one row per data row with path, sheet_row and JSON ``value``."""
+    return _encoded(files, [], drop, strict)[0]
+
+
+def _encoded(files: DataFrame, known: list[str], drop, strict: bool) -> tuple[DataFrame, list[str]]:
+    """The encoded rows, and their columns before the drop: ``known`` ones and those of the files."""
     cells = W.cells(files)
-    names = W.column_names(cells)
-    keep = W.drop_columns(names, drop, strict=strict)
-    return W.combined_rows(cells, keep, names)
+    names = list(dict.fromkeys([*known, *W.column_names(cells)]))
+    return W.combined_rows(cells, W.drop_columns(names, drop, strict=strict), names), names
+
+
+class PublishedLog:
+    """What was published so far, one entry for each batch: the workbooks, and all
+    columns seen until then, so that workbooks that arrive apart are encoded alike."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def entries(self, without: str = "") -> DataFrame:
+        """All entries but those of one batch: a batch that is delivered again replaces its own."""
+        try:
+            return self.spark.read.schema("path string, columns array<string>, batch string").parquet(self.path).where(F.col("batch") != without)
+        except AnalysisException:  # nothing published yet
+            return self.spark.createDataFrame([], "path string, columns array<string>, batch string")
+
+    def publish_new(self, files: DataFrame, topic: Topic, batch: str, staged: str) -> None:
+        """Publish the rows of the selected ``files`` that no other batch has published."""
+        others = self.entries(batch)
+        files.join(others.select("path"), "path", "left_anti").write.mode("overwrite").parquet(staged)
+        fresh = self.spark.read.parquet(staged)
+        if fresh.isEmpty():
+            return
+        # The list only grows, so the longest one is the latest.
+        known = others.agg(F.max_by("columns", F.size("columns"))).first()[0] or []
+        rows, columns = _encoded(fresh, known, (BLANK_COLUMN,), strict=False)
+        publish_rows(rows, topic, batch)
+        entry = fresh.select("path", F.array(*map(F.lit, columns)).cast("array<string>").alias("columns"))
+        entry.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch}"))
 
 
 def as_messages(rows: DataFrame) -> DataFrame:
@@ -57,24 +90,12 @@ def watch_landing_folder(
     nothing twice; the stream's own progress lives in ``checkpoint``. A batch
     that is delivered again, after a stop at any point in it, replaces its own
     messages and log entries. (On Kafka its messages are sent again.)"""
-    spark = files_stream.sparkSession
+    log = PublishedLog(files_stream.sparkSession, done_path)
     # Batch ids begin anew with each checkpoint, so names carry both.
     run = f"run{zlib.crc32(checkpoint.encode()):08x}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        chosen, name = W.selected_files(batch, folder), f"{run}-{batch_id}"
-        try:
-            done = spark.read.parquet(done_path).where(F.col("batch") != name).select("path")
-            chosen = chosen.join(done, "path", "left_anti")
-        except AnalysisException:
-            pass  # nothing published yet
-        staged = os.path.join(checkpoint, "staged", f"batch_id={batch_id}")
-        chosen.write.mode("overwrite").parquet(staged)
-        fresh = spark.read.parquet(staged)
-        if fresh.limit(1).count() == 0:
-            return
-        publish_rows(encoded_rows(fresh, strict=False), topic, name)
-        fresh.select("path").write.mode("overwrite").parquet(os.path.join(done_path, f"batch={name}"))
+        log.publish_new(W.selected_files(batch, folder), topic, f"{run}-{batch_id}", os.path.join(checkpoint, "staged", f"batch_id={batch_id}"))
 
     writer = files_stream.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(checkpoint, "progress"))
     if available_now:
@@ -82,13 +103,27 @@ def watch_landing_folder(
     return writer.start()
 
 
-def publish_for(files_stream: DataFrame, topic: Topic, work: str, seconds: float) -> None:
-    """Publish the waiting workbooks until none is left or a wall-clock budget
-    runs out, then stop the stream; what was published stays published and a later run resumes.
-    Read ``files_stream`` with a small ``maxFilesPerTrigger`` so the budget
-    is checked between small batches."""
-    q = watch_landing_folder(files_stream, topic, os.path.join(work, "done"), os.path.join(work, "watch"))
+def publish_for(files: DataFrame, topic: Topic, work: str, seconds: float, at_once: int | None = None, folder: str = W.LANDING_FOLDER) -> bool:
+    """Publish the workbooks of a listing, oldest first, until all are published or a
+    wall-clock budget runs out. Returns whether all are published.
+
+    The clock is checked between steps of ``at_once`` workbooks (default: as many as the cluster
+    has task slots). A step that has begun is finished, so workbooks are published whole,
+    and the first step always runs. Calling again with the same ``work`` publishes the rest.
+    """
+    spark = files.sparkSession
     deadline = time.monotonic() + seconds
-    while q.isActive and time.monotonic() < deadline:
-        q.awaitTermination(max(0.1, min(1.0, deadline - time.monotonic())))
-    q.stop()
+    log = PublishedLog(spark, os.path.join(work, "done"))
+    chosen = W.selected_files(files, folder)
+    # Names only; a landing folder lists thousands of files, not rows.
+    waiting = chosen.join(log.entries().select("path"), "path", "left_anti").orderBy("modificationTime", "path").select("path")
+    paths = [r.path for r in waiting.collect()]
+    at_once = at_once or spark.sparkContext.defaultParallelism
+    for start in range(0, len(paths), at_once):
+        if start and time.monotonic() >= deadline:
+            return False
+        step = paths[start : start + at_once]
+        # A step is known by its first workbook, so that a repeated one replaces its own messages.
+        name = f"step{zlib.crc32(step[0].encode()):08x}"
+        log.publish_new(chosen.where(F.col("path").isin(step)), topic, name, os.path.join(work, "staged", name))
+    return True
