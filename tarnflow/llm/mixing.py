@@ -98,6 +98,9 @@ def draw_shards(first: int, last: int, shares: np.ndarray, total: int, seed: int
     return np.array(rows, np.int64).reshape(-1, len(shares))
 
 
+SLOT = "shard long, source_no int, pass int, block long"
+
+
 def slots_table(spark, plan: list[Source], seed: int) -> DataFrame:
     """One row per slot of the mix: ``shard``, ``source_no``, ``pass`` and ``block``.
 
@@ -107,6 +110,8 @@ def slots_table(spark, plan: list[Source], seed: int) -> DataFrame:
     """
     wanted = np.array([s.slots for s in plan], np.int64)
     total = int(wanted.sum())
+    if not total:
+        return spark.createDataFrame([], SLOT)
     shares, blocks = wanted / max(total, 1), [s.blocks for s in plan]
     shards = -(-total // SHARD_SLOTS)
     # Shards are drawn in stretches; a stretch's sums give the next one its start.
@@ -149,7 +154,7 @@ def slots_table(spark, plan: list[Source], seed: int) -> DataFrame:
                         [pa.array(np.full(len(n), shard)), pa.array(source.astype(np.int32)), pa.array(passes.astype(np.int32)), pa.array(block)],
                         names=["shard", "source_no", "pass", "block"])
 
-    return map_batches(stretches, deal, "shard long, source_no int, pass int, block long")
+    return map_batches(stretches, deal, SLOT)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -218,7 +223,9 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     within = Window.partitionBy("source_no", "group").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))).join(sums, ["source_no", "group"])
     placed = placed.select("doc_id", "digest", "size", "source_no", (F.col("group_start") + F.col("offset")).alias("start"))
-    return Mix(plan, materialize(placed, "placed-documents"), slots_table(spark, plan, seed), block_words)
+    # Both grow with the corpus. Written, Spark knows their sizes and does not broadcast them blindly.
+    slots = materialize(slots_table(spark, plan, seed), "slots")
+    return Mix(plan, materialize(placed, "placed-documents"), slots, block_words)
 
 
 def taken_words(mix: Mix) -> DataFrame:
@@ -228,7 +235,7 @@ def taken_words(mix: Mix) -> DataFrame:
     # A document with words has its start to itself within its source.
     return mix.placed.join(spans, ["source_no", "start", "size"], "left").select(
         "doc_id", "size", _by_source(mix.plan, lambda s: s.size).cast("long").alias("source_size"),
-        _by_source(mix.plan, lambda s: s.target).alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        _by_source(mix.plan, lambda s: s.target).cast("double").alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
