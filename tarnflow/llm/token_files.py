@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -75,19 +76,22 @@ def train_dictionary(samples: list[bytes], size: int = 65_536) -> bytes:
         return b"".join(samples)[-size:] or bytes(8)
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, end_token: int) -> DataFrame:
-    """``doc_id`` and ``ids``: each whole text's ids and ``end_token``, packed as
-    little-endian unsigned 32-bit integers. Null texts have the end token only."""
+def encode_documents(documents: DataFrame, tokenizer_path: str, end_token: int, dictionary: Broadcast | None = None) -> DataFrame:
+    """``doc_id``, ``tokens`` (their number) and ``ids``: each whole text's ids and ``end_token``, packed as
+    little-endian unsigned 32-bit integers, and compressed if there is a ``dictionary``. Null texts
+    have the end token only."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder, pack = _encoder(definition.value), _compressor(dictionary.value).compress if dictionary else bytes
         for batch in slices(batches):
             ids = encoder.encode(texts_of(batch), end_token)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(pack, ids), pa.binary())],
+                names=["doc_id", "tokens", "ids"])
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), task, "doc_id long, ids binary")
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), task, "doc_id long, tokens long, ids binary")
 
 
 def write_token_files(
@@ -100,7 +104,7 @@ def write_token_files(
     Each task writes one file under a name of its own attempt. Only files that the
     returned list names belong to the result, so a task that runs twice, or whose
     executor is lost, does no harm. Null ids come first; rows that share an id are
-    all kept, in the order of their ids' bytes.
+    all kept, in an order that their ids decide.
     """
     spark = documents.sparkSession
     sample = documents.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -110,14 +114,6 @@ def write_token_files(
     digest = hashlib.sha256(dictionary).digest()
     shared = spark.sparkContext.broadcast(dictionary)
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = _compressor(shared.value)
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([compressor.compress(i) for i in ids], pa.binary())],
-                names=["doc_id", "tokens", "frame"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/ids-{uuid.uuid4().hex}.bin"
         system, place = fs.FileSystem.from_uri(path)
@@ -137,10 +133,10 @@ def write_token_files(
                 {"part": [part], "path": [path], "documents": [len(index)], "tokens": [total], "dictionary": [digest.hex()]})
 
     # Written first, because range partitioning reads its input twice.
-    frames = materialize(
-        map_batches(encode_documents(documents, tokenizer_path, end_token), compress, "doc_id long, tokens long, frame binary"), "token-frames")
+    frames = materialize(encode_documents(documents, tokenizer_path, end_token, shared).withColumnRenamed("ids", "frame"), "token-frames")
+    frames = frames.withColumn("digest", F.xxhash64("frame"))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = frames.repartitionByRange(parts, "doc_id", "frame").sortWithinPartitions("doc_id", "frame")
+    ordered = frames.repartitionByRange(parts, "doc_id", "digest").sortWithinPartitions("doc_id", "digest", "frame")
     files = map_batches(
         ordered.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "tokens", "frame"), write,
         "part long, path string, documents long, tokens long, dictionary string")
