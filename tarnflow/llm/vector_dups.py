@@ -2,12 +2,13 @@
 
 Unit vectors are put into the inverted list of their nearest coarse centroid. What
 remains after subtracting the centroid is stored as one short code per subspace. A
-query probes every list that can hold a neighbour, looks distances up in a table of
+query probes the lists that can hold a neighbour, looks distances up in a table of
 its own for each subspace and code, and compares exactly what is left.
 
-Nothing is lost on the way. A list is skipped only if its cell lies beyond the
-search radius, and a vector only if its looked-up distance exceeds the radius by more
-than the error of its own code.
+Of two neighbours in different lists, at least one lies within half the search radius
+of the border between them, so a query only probes lists that near, and a pair counts
+for both of its vectors whichever of them finds it. A vector is skipped only if its
+looked-up distance exceeds the radius by more than the error of its own code.
 """
 
 from __future__ import annotations
@@ -70,12 +71,12 @@ def train_quantizer(sample: np.ndarray, lists: int, codes: int = 64) -> Quantize
     return Quantizer(centroids, np.stack(books))
 
 
-def probes(x: np.ndarray, centroids: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
-    """Which lists can hold a vector within ``radius`` of each row: those whose
-    border with the row's own list is no farther away."""
+def probes(x: np.ndarray, centroids: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+    """Which lists each row searches: its own, and those whose border with it is no
+    farther away than ``reach``."""
     distance = square_distances(x, centroids)
     apart = np.sqrt(square_distances(centroids, centroids))[own]
-    return distance - distance[np.arange(len(x)), own][:, None] <= 2 * radius * apart + 1e-9
+    return distance - distance[np.arange(len(x)), own][:, None] <= 2 * reach * apart + 1e-9
 
 
 def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,33 +99,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.95, max_sample: int = 20_000) -> DataFrame:
-    """Per row of ``vectors`` (vec_id, embedding): ``n_links``, the other vectors
-    with a cosine of at least ``least_cosine``; ``component_id``, the smallest vec_id
-    that links reach; and ``kept``, true for that one.
+def _has(lists: pa.ChunkedArray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the list in each of ``rows`` holds the value beside it."""
+    lists = lists.combine_chunks()
+    flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    held = np.zeros((len(lists), int(max(flat.max(), values.max(initial=0))) + 1), bool)
+    held[np.repeat(np.arange(len(lists)), sizes), flat] = True
+    return held[rows, values]
 
-    Vectors that are null, zero, hold a null or non-finite component, or have
-    another length than most vectors link with nothing. Equal vectors are compared
-    as one and counted as many. The quantizer is trained on at most ``max_sample``
-    vectors; all vectors are indexed and all are queries.
-    """
-    spark = vectors.sparkSession
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    odd = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    usable = F.coalesce(F.size("embedding") > 0, F.lit(False)) & ~F.coalesce(odd, F.lit(True)) & F.exists("embedding", lambda v: v != 0)
-    usual = vectors.where(usable).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable & (F.size("embedding") == F.lit(usual.n if usual else 0))
-    distinct = materialize(
-        vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    radius = float(np.sqrt(2 - 2 * least_cosine)) + 1e-6
 
-    count = distinct.count()
+def _near_pairs(distinct: DataFrame, count: int, least_cosine: float, max_sample: int) -> DataFrame:
+    """Links among the ``count`` vectors of ``distinct``, all of one length. Rows with
+    ``a = b`` carry counts of linked vectors; the others connect what is linked."""
+    radius = float(np.sqrt(2 - 2 * least_cosine)) + 1e-6
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(max_sample).select("embedding").collect()
-    if not sample:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     units = np.array([r.embedding for r in sample])
     units /= np.linalg.norm(units, axis=1)[:, None]
-    model = spark.sparkContext.broadcast(train_quantizer(units, lists=max(1, int(np.sqrt(count) / 2))))
+    model = distinct.sparkSession.sparkContext.broadcast(train_quantizer(units, lists=max(1, int(np.sqrt(count) / 2))))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q = model.value
@@ -134,52 +125,78 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.95, max_sample
                 x = x / np.linalg.norm(x, axis=1)[:, None]
                 own = nearest(x, q.centroids)
                 codes, error = q.codes(x - q.centroids[own])
-                probed = [np.flatnonzero(p) for p in probes(x, q.centroids, own, radius)]
+                probed = [np.flatnonzero(p) for p in probes(x, q.centroids, own, radius / 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("copies"), pa.array(list(x), pa.list_(pa.float64())), pa.array(own), pa.array(list(codes), pa.list_(pa.int64())),
+                    [batch.column("id"), batch.column("copies"), pa.array(list(x), pa.list_(pa.float64())), pa.array(own), pa.array(list(codes.astype(np.int16)), pa.list_(pa.int16())),
                      pa.array(error), pa.array(probed, pa.list_(pa.int64()))],
                     names=["id", "copies", "unit", "list", "codes", "error", "probed"])
 
     indexed = materialize(map_batches(
         distinct.select("id", "copies", "embedding"), index,
-        "id long, copies long, unit array<double>, list long, codes array<long>, error double, probed array<long>"), "indexed-vectors")
+        "id long, copies long, unit array<double>, list long, codes array<short>, error double, probed array<long>"), "indexed-vectors")
     # Long lists are cut into blocks on both sides; every pair of blocks is a group.
-    asked = indexed.select(F.col("id").alias("id"), F.col("unit").alias("unit"), F.explode("probed").alias("list"))
+    asked = indexed.select(
+        F.col("id").alias("query"), F.col("copies").alias("query_copies"), F.col("unit").alias("query_unit"), F.col("list").alias("home"), F.explode("probed").alias("list"))
     stored_blocks = indexed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("stored_blocks"))
-    asked_blocks = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("asked_blocks"))
+    asked_blocks = indexed.select(F.explode("probed").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("asked_blocks"))
     blocks = stored_blocks.join(asked_blocks, "list")
-    spread = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    spread = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
     upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    asked = asked.join(blocks, "list").withColumn("asked", spread("asked_blocks")).withColumn("stored", upto("stored_blocks"))
-    stored = indexed.join(blocks, "list").withColumn("stored", spread("stored_blocks")).withColumn("asked", upto("asked_blocks"))
+    asked = asked.join(blocks, "list").withColumn("asked", spread("query", "asked_blocks")).withColumn("stored", upto("stored_blocks"))
+    stored = indexed.join(blocks, "list").withColumn("stored", spread("id", "stored_blocks")).withColumn("asked", upto("asked_blocks"))
 
     def compare(queries: pa.Table, inverted: pa.Table) -> pa.Table:
         found = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)}
         if len(queries) and len(inverted):
             q, at = model.value, queries.column("list")[0].as_py()
-            x, y = _matrix(queries.column("unit")), _matrix(inverted.column("unit"))
-            ids, others = queries.column("id").to_numpy(), inverted.column("id").to_numpy()
+            x, y = _matrix(queries.column("query_unit")), _matrix(inverted.column("unit"))
+            ids, others = queries.column("query").to_numpy(), inverted.column("id").to_numpy()
             codes, error = _matrix(inverted.column("codes")), inverted.column("error").to_numpy()
             parts = (x - q.centroids[at]).reshape(len(x), len(q.codebooks), -1)
             distance = np.zeros((len(x), len(y)))
             for m, book in enumerate(q.codebooks):
                 distance += square_distances(parts[:, m], book)[:, codes[:, m]]
             a, b = np.nonzero(np.sqrt(distance) <= radius + error + 1e-6)
-            near = np.einsum("ij,ij->i", x[a], y[b]) >= least_cosine
+            near = (np.einsum("ij,ij->i", x[a], y[b]) >= least_cosine) & (ids[a] != others[b])
             a, b = a[near], b[near]
-            a, b = a[ids[a] != others[b]], b[ids[a] != others[b]]
             links = np.bincount(a, inverted.column("copies").to_numpy()[b], len(x)).astype(np.int64)
+            # A stored vector that searches the query's list finds the query itself.
+            unaware = ~_has(inverted.column("probed"), b, queries.column("home").to_numpy()[a])
+            backward = np.bincount(b[unaware], queries.column("query_copies").to_numpy()[a[unaware]], len(y)).astype(np.int64)
             one, other = spanning_links(ids[a], others[b])
-            counted = np.flatnonzero(links)
-            # Rows with b = a carry counts, the others carry links.
-            found = {"a": np.concatenate([ids[counted], one]), "b": np.concatenate([ids[counted], other]), "links": np.concatenate([links[counted], np.zeros(len(one), np.int64)])}
+            counted = np.concatenate([ids[links > 0], others[backward > 0]])
+            found = {
+                "a": np.concatenate([counted, one]), "b": np.concatenate([counted, other]),
+                "links": np.concatenate([links[links > 0], backward[backward > 0], np.zeros(len(one), np.int64)])}
         return pa.table(found)
 
     groups = ["list", "asked", "stored"]
-    found = materialize(
-        asked.select("id", "unit", *groups).groupBy(*groups)
-        .cogroup(stored.select("id", "copies", "unit", "codes", "error", *groups).groupBy(*groups))
+    return materialize(
+        asked.select("query", "query_copies", "query_unit", "home", *groups).groupBy(*groups)
+        .cogroup(stored.select("id", "copies", "unit", "codes", "error", "probed", *groups).groupBy(*groups))
         .applyInArrow(compare, "a long, b long, links long"), "near-vectors")
+
+
+def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.95, max_sample: int = 20_000) -> DataFrame:
+    """Per row of ``vectors`` (vec_id, embedding): ``n_links``, the other vectors
+    with a cosine of at least ``least_cosine``; ``component_id``, the smallest vec_id
+    that links reach; and ``kept``, true for that one.
+
+    Vectors that are null, empty, zero, or hold a null or non-finite component link
+    with nothing. Vectors of different lengths, as of several embedding models, are
+    indexed apart, one length after the other. Equal vectors are compared as one and
+    counted as many. A quantizer is trained on at most ``max_sample`` vectors; all
+    vectors are indexed and all are queries. An empty table gives an empty result.
+    """
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    odd = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    usable = F.coalesce(F.size("embedding") > 0, F.lit(False)) & ~F.coalesce(odd, F.lit(True)) & F.exists("embedding", lambda v: v != 0)
+    distinct = materialize(
+        vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    found = distinct.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("links")).limit(0)
+    for length in distinct.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect():
+        found = found.union(_near_pairs(distinct.where(F.size("embedding") == length.n), length["count"], least_cosine, max_sample))
+
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "id")
     known = distinct.join(counts, "id", "left").join(roots, "id", "left").select(

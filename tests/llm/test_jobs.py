@@ -69,6 +69,24 @@ def test_near_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_near_vectors_of_two_lengths(spark):
+    """Vectors of several lengths, many lists, and pairs close to the least cosine."""
+    draw = np.random.default_rng(6)
+    vectors = []
+    for length, count in ((24, 1500), (8, 300)):
+        base = draw.normal(size=(count // 3, length))
+        near = base[draw.integers(0, len(base), count - len(base))]
+        vectors += [*base, *(near + 0.3 * draw.normal(size=near.shape) * draw.random((len(near), 1)))]
+    found = find_near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    want = []
+    for first, last in ((0, 1500), (1500, 1800)):
+        unit = np.array(vectors[first:last])
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
+        want += [int(n) - 1 for n in (unit @ unit.T >= 0.95).sum(axis=1)]
+    assert sum(want) > 1000
+    assert [r.n_links for r in sorted(found.collect())] == want
+
+
 def test_repeated_lines_stay_once(spark):
     # Made-up lines; the third text has the first line with one word changed.
     line = "one two three four five six seven eight nine ten " * 5
