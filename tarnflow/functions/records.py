@@ -6,8 +6,9 @@ JVM with no Python on the hot path:
 * once with every record field declared as ``VARIANT``. A variant keeps the JSON
   type of each value (integer, decimal, double including NaN, string, boolean,
   object, null), which lets the rules below tell ``7`` from ``"7"`` and ``1.0``;
-* once with every field declared as ``STRING``, only where a number must be kept
-  as the text it was written in (``-1.0`` stays ``-1.0``).
+* once with every field declared as ``STRING``, only where a text field holds a number,
+  which is kept as it was written (``-1.0`` stays ``-1.0``). The parser would respell
+  numbers, so they are put in quotes before.
 
 Both parses are permissive and carry a corrupt-record column, so a malformed
 message never fails the job. Because no field can mismatch a ``VARIANT`` or a
@@ -41,6 +42,7 @@ from tarnflow.functions.payload import is_valid_utf8, utf8_text
 from tarnflow.schema import COORDINATE_FIELDS, MESSAGE_ID, RECORD_FIELDS
 
 MALFORMED = "_malformed"
+TEXT_FIELDS = tuple(f for f in RECORD_FIELDS if f != "osm_id" and f not in COORDINATE_FIELDS)
 _OPTS = {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _FIELDS = "struct<" + ", ".join(f"`{f}`: %s" for f in RECORD_FIELDS) + ">"
 
@@ -51,24 +53,20 @@ def _parse(text: Column, kind: str) -> Column:
     return F.from_json(F.concat(F.lit('{"r":['), text, F.lit('],"z":1}')), f"struct<r: array<{fields}>, z: int, {MALFORMED}: string>", _OPTS)
 
 
-def _record(parsed: str, text: str = "text") -> Column:
-    """Struct of the eleven fields, and the payload's text where it is not exactly
-    one JSON object."""
+def _record(parsed: str) -> Column:
+    """The struct of record fields, or null where the payload is not exactly one JSON object."""
     p = F.col(parsed)
     record = F.get(p["r"], F.lit(0))
-    whole = p[MALFORMED].isNull() & (F.size(p["r"]) == 1) & record.isNotNull() & (p["z"] == 1)
-    whole = F.coalesce(whole, F.lit(False))
-    fields = [F.when(whole, record[f]).alias(f) for f in RECORD_FIELDS]
-    return F.struct(*fields, F.when(~whole, F.col(text)).alias(MALFORMED))
+    return F.when(p[MALFORMED].isNull() & (F.size(p["r"]) == 1) & (p["z"] == 1), record)
 
 
-def written_number(field: str, value: Column, text: str = "text") -> Column:
-    """A field's number as the payload spells it, or null. The parser rewrites
-    numbers (``1.50`` as ``1.5``), so the spelling is looked up in the text, and only
-    taken if it has the parsed value: a nested object may use the same name."""
-    number = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    found = F.regexp_extract_all(F.col(text), F.lit(rf'(?<!\\)"{field}"\s*:\s*{number}'), F.lit(1))
-    return F.get(F.filter(found, lambda n: n.try_cast("double") == value), F.lit(0))
+#: Whatever stands before a number, strings as a whole, and then the number. Each match
+#: begins where the last one ended, so digits within strings are never taken.
+NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_quoted(text: Column) -> Column:
+    return F.regexp_replace(text, NUMBER, '$1"$2"')
 
 
 # --- per-field predicates over a variant value -----------------------------
@@ -127,27 +125,18 @@ def _normalized_coordinate(k: Column, v: Column) -> Column:
     return F.when(_is_number(k) & ~_is_infinite(v), F.nanvl(_dbl(v), F.lit(None).cast("double")).cast("float"))
 
 
-def _strict_text(field: str, k: Column, v: Column, written: Column) -> Column:
-    return (
-        F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(k == "BIGINT", written)
-        .when(_is_number(k) & ~_is_nan(k, v) & ~_is_infinite(v), F.coalesce(written_number(field, _dbl(v)), written))
-    )
+def _written(k: Column, text: Column) -> Column:
+    """A number as the payload spells it. NaN and the infinities are not numbers."""
+    return F.when(_is_number(k) & text.rlike("^-?[0-9]"), text)
 
 
-def _normalized_text(field: str, k: Column, v: Column) -> Column:
-    return (
-        F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(_is_whole_exact(k), v.cast("string"))
-        .when(
-            k == "DOUBLE",
-            F.coalesce(
-                _whole_double(_dbl(v)).try_cast("decimal(38,0)").cast("string"),
-                F.when(~F.isnan(_dbl(v)) & ~_is_infinite(v), F.coalesce(written_number(field, _dbl(v)), v.cast("string"))),
-            ),
-        )
-        .when(_is_number(k), F.coalesce(written_number(field, _dbl(v)), v.cast("string")))
-    )
+def _strict_text(k: Column, v: Column, text: Column) -> Column:
+    return F.when(k == "STRING", F.try_variant_get(v, "$", "string")).otherwise(_written(k, text))
+
+
+def _normalized_text(k: Column, v: Column, text: Column) -> Column:
+    whole = F.when(_is_whole_exact(k), v.cast("string")).when(k == "DOUBLE", _whole_double(_dbl(v)).try_cast("decimal(38,0)").cast("string"))
+    return F.when(k == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.coalesce(whole, _written(k, text)))
 
 
 def accepted_kind(field: str, k: Column, v: Column) -> Column:
@@ -181,25 +170,36 @@ def _observed(df: DataFrame) -> DataFrame:
     return df.observe(
         f"payload_decode_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.col("_v")[MALFORMED]).alias("malformed"),
+        F.count(F.when(F.col("_v").isNull(), F.col("text"))).alias("malformed"),
     )
 
 
-def with_parsed(df: DataFrame, value: str = "value", strings: bool = False) -> DataFrame:
-    """Add ``text`` (valid UTF-8 payload or null), ``_v`` (variant parse), the
-    JSON kind of every field (``_k_<field>``) and, when ``strings`` is set,
-    ``_s`` (string parse). Kinds get their own projection so that each is
-    computed once per row rather than once per use."""
+def with_parsed(df: DataFrame, value: str = "value", as_written: Sequence[str] = ()) -> DataFrame:
+    """Add ``text`` (valid UTF-8 payload or null), ``_v`` (variant parse, null where the
+    text is not one JSON object), the JSON kind of every field (``_k_<field>``) and
+    ``_s``, the string parse, where a number's spelling counts: any number in the fields
+    ``as_written``, and in other text fields one with a fraction or an exponent. Kinds get
+    their own projection so that each is computed once per row rather than once per use.
+
+    A nested object may repeat a name; the session is set to allow that.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     out = df.withColumn("text", utf8_text(value))
-    kinds = {"_v": "variant", "_s": "string"} if strings else {"_v": "variant"}
-    out = out.select("*", *[_parse(F.col("text"), kind).alias(f"{name}_whole") for name, kind in kinds.items()])
-    out = out.select("*", *[_record(f"{name}_whole").alias(name) for name in kinds]).drop(*[f"{name}_whole" for name in kinds])
+    out = out.select("*", _parse(F.col("text"), "variant").alias("_whole"))
+    out = out.select("*", _record("_whole").alias("_v")).drop("_whole")
     out = out.select("*", *[F.schema_of_variant(F.col("_v")[f]).alias(kind_column(f)) for f in RECORD_FIELDS])
+    spelled = F.lit(False)
+    for f in dict.fromkeys([*TEXT_FIELDS, *as_written]):
+        k = F.col(kind_column(f))
+        counts = _is_number(k) if f in as_written else _is_number(k) & ~_is_whole_exact(k)
+        spelled = spelled | F.coalesce(counts, F.lit(False))
+    strings = F.when(spelled, _parse(_numbers_quoted(F.col("text")), "string"))
+    out = out.select("*", strings.alias("_strings")).select("*", F.get("_strings.r", F.lit(0)).alias("_s")).drop("_strings")
     return _observed(out)
 
 
 def record_columns(normalize: bool) -> list[Column]:
-    """The eleven typed fields computed from ``_v`` (and ``_s`` when strict)."""
+    """The eleven typed fields computed from ``_v`` and ``_s``."""
     cols = []
     for f in RECORD_FIELDS:
         v = F.col("_v")[f]
@@ -209,7 +209,7 @@ def record_columns(normalize: bool) -> list[Column]:
         elif f in COORDINATE_FIELDS:
             c = _normalized_coordinate(k, v) if normalize else _strict_coordinate(k, v)
         else:
-            c = _normalized_text(f, k, v) if normalize else _strict_text(f, k, v, F.col("_s")[f])
+            c = (_normalized_text if normalize else _strict_text)(k, v, F.col("_s")[f])
         cols.append(c.alias(f))
     return cols
 
@@ -221,7 +221,7 @@ def unreadable_reason(value: str = "value") -> Column:
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit("null_value"))
         .when(~is_valid_utf8(raw), F.lit("invalid_utf8"))
-        .when(F.col("_v").isNull() | F.col("_v")[MALFORMED].isNotNull(), F.lit("malformed_json"))
+        .when(F.col("_v").isNull(), F.lit("malformed_json"))
     )
 
 
@@ -235,7 +235,7 @@ def decode_messages(
     fields. One output row per input row; a message that cannot be read gives an
     all-null record. With ``reason`` an ``unreadable`` column names why a message
     could not be read (null_value, invalid_utf8, malformed_json)."""
-    parsed = with_parsed(df, strings=not normalize)
+    parsed = with_parsed(df, as_written=() if normalize else TEXT_FIELDS)
     extra = [unreadable_reason().alias("unreadable")] if reason else []
     return parsed.select(*keep, *record_columns(normalize), *extra)
 

@@ -97,11 +97,11 @@ def column_profile(messages: DataFrame) -> DataFrame:
     return out
 
 
-def _readable(messages: DataFrame, strings: bool = False) -> DataFrame:
+def _readable(messages: DataFrame, as_written: tuple[str, ...] = ()) -> DataFrame:
     """Messages whose payload is valid UTF-8 holding exactly one JSON object,
-    with ``text``, the variant parse ``_v`` and, with ``strings``, the text
-    parse ``_s``."""
-    p = R.with_parsed(messages, strings=strings)
+    with ``text``, the variant parse ``_v`` and the text parse ``_s``, which holds
+    every number in the fields ``as_written``."""
+    p = R.with_parsed(messages, as_written=as_written)
     return p.where(R.unreadable_reason().isNull())
 
 
@@ -130,7 +130,7 @@ def unknown_fields_report(messages: DataFrame) -> DataFrame:
 
 def key_overflow_messages(messages: DataFrame) -> DataFrame:
     """Readable messages whose id is a JSON integer outside the 32-bit range."""
-    r = _readable(messages, strings=True).withColumn("_id", F.col("_v")["osm_id"])
+    r = _readable(messages, as_written=("osm_id",)).withColumn("_id", F.col("_v")["osm_id"])
     kind = F.col(R.kind_column("osm_id"))
     written = F.col("_s")["osm_id"]
     integer_token = (kind == "BIGINT") | (kind.startswith("DECIMAL") & written.rlike(r"^-?[0-9]+$"))

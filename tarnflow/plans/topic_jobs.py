@@ -46,7 +46,7 @@ def normalize_decoded_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_with_corrupt_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict decode plus ``corrupt`` (unreadable, or a field of the wrong JSON
     kind) and ``raw``, the payload text of corrupt messages."""
-    parsed = R.with_parsed(_messages(spark, tables_dir), strings=True)
+    parsed = R.with_parsed(_messages(spark, tables_dir), as_written=R.TEXT_FIELDS)
     flags = R.type_error_flags()
     any_wrong = flags[0]
     for f in flags[1:]:

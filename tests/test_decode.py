@@ -39,6 +39,12 @@ CASES = [
     b'{"osm_id":11,"latitude":Infinity}',
     b'{"osm_id":12,"layer":1.50,"bridge":1e-3,"tunnel":0.10}',
     b'{"osm_id":13,"lit":{"layer":2.50},"layer":1.50}',
+    b'{"osm_id":4,"layer":{"a":1,"a":2}}',
+    b'{"osm_id":14,"layer":1.5,"layer":1.50}',
+    b'{"lit":{"layer":1.50},"osm_id":15,"layer":1.5}',
+    b'{"osm_id":16,"layer":-0,"bridge":-Infinity,"lit":5.10}',
+    b'{"osm_id":17,"location":"a\\\\\\": 7, \\\\","layer":0.50,"lit":[1.0,{"lit":2}],"surface":"1.50"}',
+    b'{"osm_id":01,"layer":1.5}',
     b'null',
     b'"text"',
 ]
@@ -66,6 +72,15 @@ def test_literal_cases(spark, normalize):
     _check(spark, CASES, normalize)
 
 
+def test_numbers_beyond_a_double_keep_their_spelling(spark):
+    _check(spark, [b'{"osm_id":1,"tunnel":1.5e400,"layer":-2E-400}'], normalize=False)
+
+
+def test_long_strings_with_many_escapes(spark):
+    text = '\\" 1 \\\\' * 50_000
+    _check(spark, [f'{{"osm_id":1,"location":"{text}","layer":1.50}}'.encode()], normalize=False)
+
+
 @pytest.mark.parametrize("normalize", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_row_by_row_decoder(spark, data_dir, folder, normalize):
