@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 from tarnflow.operators.components import connected_components
 from tarnflow.session import materialize
 
-#: Up to this many lines (24 bytes each), their places are sent to all tasks that
-#: fetch words; beyond it, both sides are shuffled.
-BROADCAST_LINES = 500_000
-
-
 #: Characters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer,
 #: kana, and Han. As ranges, which are much faster to search for than script names.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
@@ -79,9 +74,9 @@ def could_be_similar(a: str, b: str, least_percent: int) -> Column:
 
 
 def word_codes(words: Column) -> Column:
-    """One character for every word, so that edits count in words."""
-    code = lambda w: F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x3FFF)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+    """One of a million characters for every word, so that edits count in words."""
+    code = lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
 
 def _similar(pairs: DataFrame, codes: DataFrame, least_percent: int) -> DataFrame:
@@ -134,8 +129,6 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, least_percent: int
     # Words are fetched for these lines, from one place that has each.
     wanted = materialize(
         distinct.join(meetings.select("node").distinct(), "node").select("first.doc_id", "first.line_no", "node"), "wanted-lines")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
     chosen = split.join(wanted, ["doc_id", "line_no"]).select("node", F.explode(F.array(words_of(F.col("line")))).alias("words"))
     # Rows that share an id may differ; only lines that hash to the node count.
     codes = chosen.where(F.xxhash64("words") == F.col("node")).select("node", word_codes(F.col("words")).alias("code"))
@@ -163,16 +156,18 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 5, least_percent:
     Lines with fewer than ``min_words`` words, or twice as many characters of a script
     without spaces, are compared for equality only. Blank lines always stay. Texts of which nothing is
     left are empty. Null texts stay null, with 0 lines, and rows with a null id keep
-    their text. Rows that share an id are treated as one document.
+    their text. Rows that share an id are treated as one document. Texts of any length
+    are compared whole, and an empty table gives an empty result.
     """
-    gone = repeated_lines(documents, min_words, least_percent).withColumnRenamed("doc_id", "gone_id")
-    lines = F.split("text", "\n")
-    rest = F.filter(lines, lambda line, k: ~F.array_contains("gone", k))
-    joined = documents.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
+    gone, text = F.col("g.gone"), F.col("d.text")
+    lines = F.split(text, "\n")
+    rest = F.filter(lines, lambda line, k: ~F.array_contains(gone, k))
+    joined = documents.alias("d").join(
+        repeated_lines(documents, min_words, least_percent).alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left")
     counts = {
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
-        "n_removed": F.when(F.col("text").isNull() | F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"),
+        "n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long"),
+        "n_removed": F.when(text.isNull() | gone.isNull(), 0).otherwise(F.size(gone)).cast("long"),
     }
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in counts]
+    left = F.when(gone.isNull(), text).otherwise(F.array_join(rest, "\n"))
+    columns = [left.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in documents.columns if c not in counts]
     return joined.select(*columns, *[v.alias(k) for k, v in counts.items()])

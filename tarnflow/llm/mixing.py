@@ -242,17 +242,17 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The texts of the mix: a row of ``documents`` for each pass that takes words
     of it, with the taken stretches as ``text`` (a line feed joins separate ones)
     and ``n_chars`` to match. Identical rows each bring what the mix takes of any."""
-    taken = mix.spans().groupBy("doc_id", "digest", "pass").agg(F.collect_set(F.struct("from_word", "to_word")).alias("spans"))
-    taken = taken.select(F.col("doc_id").alias("taken_id"), F.col("digest").alias("taken_digest"), F.array_sort("spans").alias("spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64("text") == F.col("taken_digest"))
-    joined = documents.join(taken, same).select(*documents.columns, "spans")
+    taken = mix.spans().groupBy("doc_id", "digest", "pass").agg(F.array_sort(F.collect_set(F.struct("from_word", "to_word"))).alias("spans"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.xxhash64("d.text") == F.col("t.digest"))
     names = documents.columns
+    spans_name = "_" * (1 + max(map(len, names)))  # longer than any, so no column has it
+    joined = documents.alias("d").join(taken.alias("t"), same).select("d.*", F.col("t.spans").alias(spans_name))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, texts = split_words(batch.column("text")), []
-            for row, spans in enumerate(batch.column("spans").to_pylist()):
+            for row, spans in enumerate(batch.column(spans_name).to_pylist()):
                 parts, end = [], None
                 for span in spans:
                     if end is not None and span["from_word"] <= end:
