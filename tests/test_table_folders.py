@@ -28,3 +28,7 @@ ALL = [(p, o) for p in range(2) for o in range(3)]
 
 def test_archive(spark, folder):
     assert _positions(load_jobs.archive_topic_to_files(spark, folder)) == ALL
+
+
+def test_console_preview(spark, folder):
+    assert sorted(r.osm_id for r in load_jobs.console_preview(spark, folder).collect()) == list(range(6))
