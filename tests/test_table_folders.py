@@ -32,3 +32,7 @@ def test_archive(spark, folder):
 
 def test_console_preview(spark, folder):
     assert sorted(r.osm_id for r in load_jobs.console_preview(spark, folder).collect()) == list(range(6))
+
+
+def test_read_topic(spark, folder):
+    assert _positions(load_jobs.read_topic_stream(spark, folder)) == ALL
