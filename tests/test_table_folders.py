@@ -36,3 +36,12 @@ def test_console_preview(spark, folder):
 
 def test_read_topic(spark, folder):
     assert _positions(load_jobs.read_topic_stream(spark, folder)) == ALL
+
+
+def test_resume_after_stop(spark, folder):
+    commits = [(0, "footpath_records", 0, 0, 2, T0, T0), (1, "footpath_records", 0, 2, 3, T0, None)]
+    spark.createDataFrame(
+        commits, "batch_id long, topic string, partition int, start_offset long, end_offset long, planned_at timestamp, committed_at timestamp"
+    ).write.parquet(os.path.join(folder, "stream_commits.parquet"))
+    got = {(r.partition, r.offset): r.redelivered for r in load_jobs.resume_ingest_after_stop(spark, folder).collect()}
+    assert got == {(0, 2): True, (1, 0): False, (1, 1): False, (1, 2): False}
