@@ -45,3 +45,9 @@ def test_resume_after_stop(spark, folder):
     ).write.parquet(os.path.join(folder, "stream_commits.parquet"))
     got = {(r.partition, r.offset): r.redelivered for r in load_jobs.resume_ingest_after_stop(spark, folder).collect()}
     assert got == {(0, 2): True, (1, 0): False, (1, 1): False, (1, 2): False}
+
+
+def test_run_micro_batches(spark, folder):
+    rows = load_jobs.run_micro_batches(spark, folder)
+    assert _positions(rows) == ALL
+    assert {r.batch_id for r in rows.collect()} == {0}
