@@ -5,8 +5,9 @@ import os
 
 import pytest
 
-from tarnflow.plans import load_jobs
+from tarnflow.plans import load_jobs, workbook_jobs
 from tarnflow.schema import ENVELOPE_SCHEMA
+from tests.xlsx_maker import make_xlsx
 
 T0 = dt.datetime(2026, 5, 4)
 
@@ -51,3 +52,11 @@ def test_run_micro_batches(spark, folder):
     rows = load_jobs.run_micro_batches(spark, folder)
     assert _positions(rows) == ALL
     assert {r.batch_id for r in rows.collect()} == {0}
+
+
+def test_watch_landing_folder(spark, scratch):
+    books = [(f"file:/landing/footpaths/{n}.xlsx", T0, 1, bytearray(make_xlsx([["osm_id"], [n]]))) for n in range(3)]
+    table = spark.createDataFrame(books, workbook_jobs.BINARY_FILE_SCHEMA)
+    table.repartition(3, "path").write.parquet(os.path.join(scratch, "workbook_files.parquet"))
+    got = sorted((r.path, r.sheet_row) for r in workbook_jobs.watch_landing_folder(spark, scratch).collect())
+    assert got == [(b[0], 2) for b in books]
