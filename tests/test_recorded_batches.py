@@ -52,3 +52,13 @@ def test_quarantine(spark, folder, deliveries):
     rows = load_jobs.sink_error_quarantine(spark, folder, fail_batches=(0,)).collect()
     assert [(r.offset, r.batch_id) for r in rows] == [(0, 0)]
     assert deliveries == [[2, 3], [4, 5], [6, 7]]
+
+
+def test_skip(spark, folder, deliveries):
+    table = load_jobs.sink_error_skip(spark, folder, fail_batches=(0,))
+    assert _surfaces(table) == {0: "s1", 1: "s2", 2: "s4", 3: "s6"}
+    assert deliveries == [[2, 3], [4, 5], [6, 7]]
+
+
+def test_fail_keeps_the_batches_before(spark, folder):
+    assert _surfaces(load_jobs.sink_error_fail(spark, folder, fail_batches=(3,))) == {0: "s0", 1: "s2"}
