@@ -62,3 +62,10 @@ def test_skip(spark, folder, deliveries):
 
 def test_fail_keeps_the_batches_before(spark, folder):
     assert _surfaces(load_jobs.sink_error_fail(spark, folder, fail_batches=(3,))) == {0: "s0", 1: "s2"}
+
+
+def test_append_csv(spark, folder, monkeypatch):
+    appends, append = [], load_jobs.files.append_csv
+    monkeypatch.setattr(load_jobs.files, "append_csv", lambda rows, path: (appends.append(path), append(rows, path)))
+    assert sorted(r.surface for r in load_jobs.append_csv_folder(spark, folder).collect()) == [f"s{n}" for n in range(8)]
+    assert len(appends) == 5  # four for the recorded batches, one for the rest
