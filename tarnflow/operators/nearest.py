@@ -30,6 +30,12 @@ def _points(rows: DataFrame) -> DataFrame:
         "longitude", "latitude", "id", F.struct(*unit_vector(F.col("longitude"), F.col("latitude"))).alias("at"))
 
 
+def _within_limit(reached: DataFrame, inner: DataFrame, diagonal: float) -> DataFrame:
+    """The places with what is inside the cubes they reached, without all that is farther
+    than the candidate they know of (``limit``). So little is left to compare by place."""
+    return reached.join(inner, "cell").withColumn("far", chord("at", "there")).where(F.col("far") - diagonal <= F.col("limit"))
+
+
 def nearest(places: DataFrame, candidates: DataFrame) -> DataFrame:
     """``longitude`` and ``latitude`` of every distinct position in ``places``, with
     ``nearest_id`` and ``metres`` of its nearest candidate. Both tables have ``longitude``,
@@ -54,10 +60,11 @@ def nearest(places: DataFrame, candidates: DataFrame) -> DataFrame:
     for level in reversed(range(len(SIDES))):
         found = around(seeking, level).select("longitude", "latitude").distinct()
         found = materialize(seeking.join(found.withColumn("found", F.lit(True)), ["longitude", "latitude"], "left"), "seeking")
-        # A candidate in a neighbouring cube is less than four sides away. The
+        # A candidate in a neighbouring cube is at most two sides away on each axis. The
         # neighbours among the next larger cubes hold all that is as near.
+        found = found.withColumn("limit", F.lit(2 * 3**0.5 * SIDES[level] + _SLACK))
         starts[max(level - 1, 0)] = found.where("found").drop("found").unionByName(starts.get(max(level - 1, 0), found.drop("found").limit(0)))
-        seeking = found.where("found IS NULL").drop("found")
+        seeking = found.where("found IS NULL").drop("found", "limit")
         if seeking.isEmpty():
             break
 
@@ -71,14 +78,14 @@ def nearest(places: DataFrame, candidates: DataFrame) -> DataFrame:
         inner = inner.select(F.col("outer").alias("cell"), *[
             F.col(c).alias(new) for c, new in (("cell", "next"), ("at", "there"), ("id", "nearest_id"), ("longitude", "lon"), ("latitude", "lat"))
             if c in inner.columns])
-        measured = reached.join(inner, "cell").withColumn("far", chord("at", "there"))
+        # Everything in a cube is within its diagonal of the candidate it is known by.
+        diagonal = SIDES[level + 1] * 3**0.5 if level + 1 < len(SIDES) else 0.0
+        measured = _within_limit(reached, inner, diagonal)
         if level + 1 == len(SIDES):
             break
-        # Everything in a cube is within its diagonal of the candidate it is known by.
-        diagonal = SIDES[level + 1] * 3**0.5
-        could_be = F.col("far") - diagonal <= F.min("far").over(group) + _SLACK
+        closer = measured.withColumn("limit", F.least("limit", F.min("far").over(group) + _SLACK))
         opened = materialize(
-            measured.withColumn("could_be", could_be).where("could_be").select("longitude", "latitude", "at", F.col("next").alias("cell")), "opened")
+            closer.where(F.col("far") - diagonal <= F.col("limit")).select("longitude", "latitude", "at", "limit", F.col("next").alias("cell")), "opened")
     metres = great_circle(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat"))
     measured = measured.withColumn("metres", metres).withColumn("least", F.min("metres").over(group))
     tied = measured.where(F.col("metres") <= F.col("least") + TIE_M)

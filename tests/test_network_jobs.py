@@ -10,7 +10,7 @@ import unicodedata
 import pytest
 
 from tarnflow.functions.geometry import lines_length, wkt_lines
-from tarnflow.operators.nearest import nearest_step_free_paths
+from tarnflow.operators.nearest import _within_limit, nearest_step_free_paths
 from tarnflow.operators.segments import join_path_segments
 from tarnflow.plans import network_jobs
 from tarnflow.sinks.jdbc import create_statement
@@ -124,6 +124,14 @@ def plain_length(text):
     return sum(metres(*a, *b) for line in lines for a, b in zip(line, line[1:]))
 
 
+def test_only_cubes_within_the_limit_are_compared(spark):
+    """Made-up points on a line: what is farther than a known candidate is left out at once."""
+    point = "struct<x:double,y:double,z:double>"
+    places = spark.createDataFrame([((0.0, 0.0, 1.0), 0.5, 7)], f"at {point}, limit double, cell long")
+    inner = spark.createDataFrame([(7, (k / 10, 0.0, 1.0)) for k in range(10)], f"cell long, there {point}")
+    assert _within_limit(places, inner, 0.15).count() == 7
+
+
 def test_line_lengths(spark, data_dir):
     texts = [
         "LINESTRING(0 0,1 1)", "linestring ( 0 0 , 1 1 , 2 2)", "LINESTRING(0 0)", "LINESTRING EMPTY", " MultiLineString ( ( 0 0,1E0 1 ) , (2 2,3 3) ) ",
