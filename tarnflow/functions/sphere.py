@@ -3,6 +3,8 @@ of space that need no care at the poles or the 180th meridian."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,14 +53,23 @@ def cell(point: str, side: float, shift: Column | None = None) -> Column:
     steps = cube(point, side)
     if shift is not None:
         steps = [step + shift[k] for k, step in enumerate(steps)]
+    return _number(*steps).alias("cell")
+
+
+def _number(*steps: Column) -> Column:
     # Neighbours can lie one or two cubes outside the sphere's own.
     x, y, z = (step.cast("long") + 8 for step in steps)
-    return (x * (1 << 42) + y * (1 << 21) + z).alias("cell")
+    return x * (1 << 42) + y * (1 << 21) + z
+
+
+def cells_within(point: str, side: float, reach: float) -> Column:
+    """All cubes of the given side that may hold a point no farther than ``reach``
+    away: one, or a few near a border. ``side`` must be over twice ``reach``."""
+    ends = [[F.floor((F.col(f"{point}.{k}") + F.lit(1 + r)) / F.lit(side)) for r in (-reach, reach)] for k in "xyz"]
+    return F.array_distinct(F.array(*(_number(*steps) for steps in product(*ends))))
 
 
-def shifts(reach: int, half: bool = False) -> Column:
-    """All shifts of up to ``reach`` cubes per axis; with ``half``, one of each
-    opposite pair, and not the cube itself."""
+def shifts(reach: int) -> Column:
+    """All shifts of up to ``reach`` cubes per axis."""
     span = range(-reach, reach + 1)
-    found = [(x, y, z) for x in span for y in span for z in span if not half or (x, y, z) > (0, 0, 0)]
-    return F.array(*(F.array(*map(F.lit, s)) for s in found))
+    return F.array(*(F.array(*map(F.lit, s)) for s in product(span, repeat=3)))

@@ -10,14 +10,14 @@ is spread over its cubes, and no step compares all of its rows with each other.
 from __future__ import annotations
 
 import unicodedata
-from math import ceil, sin
+from math import sin
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tarnflow.functions.sphere import EARTH_RADIUS_M, cell, chord, coordinate_problem, cube, great_circle, shifts, unit_vector
+from tarnflow.functions.sphere import EARTH_RADIUS_M, cell, cells_within, chord, coordinate_problem, cube, great_circle, unit_vector
 from tarnflow.operators.components import connected_components
 from tarnflow.session import materialize
 from tarnflow.sources.workbooks import MISSING_TEXTS
@@ -25,6 +25,8 @@ from tarnflow.sources.workbooks import MISSING_TEXTS
 #: Texts that stand for a missing name, in any case.
 PLACEHOLDERS = ("unknown", "see map")
 WHITE_SPACE = " \t\r\n"
+#: Side of the areas in which cubes meet, as a multiple of how far apart they may lie.
+AREA_REACHES = 6
 
 
 @F.pandas_udf(StringType())
@@ -45,13 +47,17 @@ def _close_cubes(rows: DataFrame, metres: float) -> DataFrame:
     reach = 2 * sin(min(metres / (2 * EARTH_RADIUS_M), 1.57))
     side = _cube_side(metres)
     cubes = rows.groupBy("name", "cell").agg(F.min(F.struct("node", "at")).alias("one")).select("name", "cell", "one.node", "one.at")
-    near = cubes.withColumn("next", F.explode(shifts(ceil(reach / side), half=True)))
-    near = near.select("name", F.col("node").alias("a"), F.col("at").alias("here"), cell("at", side, F.col("next")))
-    pairs = near.join(cubes.select("name", "cell", F.col("node").alias("b"), F.col("at").alias("there")), ["name", "cell"])
+    # Larger areas bring them together: each cube is known in its own area, and looks for others
+    # in all areas within reach. Going through its neighbours one by one would take 62 rows a cube.
+    diagonal, parts = side * 3**0.5, rows
+    reached = reach + 2 * diagonal + 1e-9
+    area = AREA_REACHES * reached
+    near = cubes.select("name", F.col("node").alias("a"), F.col("at").alias("here"), F.explode(cells_within("at", area, reached)).alias("area"))
+    known = cubes.select("name", F.col("node").alias("b"), F.col("at").alias("there"), cell("at", area).alias("area"))
+    pairs = near.join(known, ["name", "area"]).where("a < b")
 
     links = None
     # A row is within its cube's diagonal of the row that the cube is known by.
-    diagonal, parts = side * 3**0.5, rows
     for smaller in (8, 64, None):
         pairs = materialize(
             pairs.withColumn("far", chord("here", "there")).where(F.col("far") <= reach + 2 * diagonal + 1e-12).select("a", "b", "far"), "cube-pairs")

@@ -10,6 +10,7 @@ import unicodedata
 import pytest
 
 from tarnflow.functions.geometry import lines_length, wkt_lines
+from tarnflow.functions.sphere import cell, cells_within
 from tarnflow.operators.nearest import _within_limit, nearest_step_free_paths
 from tarnflow.operators.segments import join_path_segments
 from tarnflow.plans import network_jobs
@@ -132,6 +133,17 @@ def test_only_cubes_within_the_limit_are_compared(spark):
     assert _within_limit(places, inner, 0.15).count() == 7
 
 
+def test_few_areas_hold_what_is_near(spark):
+    """Made-up points: each looks into a few areas, and these hold its neighbour."""
+    draw = random.Random(5)
+    points = [[draw.uniform(-1, 1) for _ in range(3)] for _ in range(500)]
+    rows = [(tuple(p), tuple(c + draw.uniform(-0.01, 0.01) for c in p)) for p in points]
+    table = spark.createDataFrame(rows, "at struct<x:double,y:double,z:double>, beside struct<x:double,y:double,z:double>")
+    found = table.select(cells_within("at", 0.06, 0.01).alias("areas"), cell("beside", 0.06).alias("area")).collect()
+    assert all(r.area in r.areas for r in found)
+    assert sum(len(r.areas) for r in found) < 4 * len(found)
+
+
 def test_line_lengths(spark, data_dir):
     texts = [
         "LINESTRING(0 0,1 1)", "linestring ( 0 0 , 1 1 , 2 2)", "LINESTRING(0 0)", "LINESTRING EMPTY", " MultiLineString ( ( 0 0,1E0 1 ) , (2 2,3 3) ) ",
