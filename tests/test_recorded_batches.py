@@ -7,6 +7,7 @@ import pytest
 
 from tarnflow.plans import load_jobs
 from tarnflow.schema import ENVELOPE_SCHEMA, TABLE_SCHEMA
+from tarnflow.streaming import batches
 
 T0 = dt.datetime(2026, 5, 4)
 
@@ -60,6 +61,13 @@ def test_skip(spark, folder, deliveries):
     assert deliveries == [[2, 3], [4, 5], [6, 7]]
 
 
+def test_batches_after_a_failed_one_go_together(spark, folder, deliveries, monkeypatch):
+    monkeypatch.setattr(batches, "STEPS", 1)
+    table = load_jobs.sink_error_skip(spark, folder, fail_batches=(1,))
+    assert _surfaces(table) == {0: "s0", 1: "s2", 2: "s4", 3: "s6"}
+    assert deliveries == [[2, 3, 4, 5, 6, 7]]
+
+
 def test_fail_keeps_the_batches_before(spark, folder):
     assert _surfaces(load_jobs.sink_error_fail(spark, folder, fail_batches=(3,))) == {0: "s0", 1: "s2"}
 
