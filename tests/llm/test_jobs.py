@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tarnflow.llm import mixing
+from tarnflow.llm import mixing, vector_dups
 from tarnflow.llm.language import identify_languages
 from tarnflow.llm.line_dedup import drop_repeated_lines
 from tarnflow.llm.ngram_join import join_similar
@@ -69,6 +69,25 @@ def test_near_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_near_vectors_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dups, "BLOCK_BYTES", 16 * 8 * 120)
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(150, 16))
+    vectors = base[draw.integers(0, 150, 600)] + 0.25 * draw.normal(size=(600, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    roots = _components(600, lambda a, b: near[a, b])
+    found = {r.vec_id: (r.n_links, r.component_id) for r in find_near_vectors(table).collect()}
+    assert near.sum() > 1200 and found == {k: (near[k].sum() - 1, roots[k]) for k in range(600)}
+
+
+def test_vectors_are_sent_once_a_block(spark):
+    pairs = vector_dups.block_pairs(spark.range(3000), blocks=5)
+    assert pairs.count() == 5 * 3000
+    assert {(r.low, r.high) for r in pairs.select("low", "high").distinct().collect()} == {(a, b) for b in range(5) for a in range(b + 1)}
+
+
 def test_near_vectors_of_two_lengths(spark):
     """Vectors of several lengths, many lists, and pairs close to the least cosine."""
     draw = np.random.default_rng(6)
