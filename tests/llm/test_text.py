@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tarnflow.llm import language, mixing, quality_ranking, quality_rules, token_counts
 from tarnflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
+from tarnflow.llm.features import LabelledBlocks, text_shares
 from tarnflow.llm.text_stats import COUNTS, count_stats
 from tarnflow.llm.token_files import ChunkEncoder
 
@@ -96,7 +97,6 @@ def test_languages_of_unseen_documents(data_dir):
 
 
 def test_quality_of_unseen_documents(data_dir):
-    from tarnflow.llm.features import text_shares
     from tarnflow.llm.text_stats import shares
 
     rows = _labelled(data_dir, "quality", 5, 0)
@@ -114,6 +114,19 @@ def test_quality_of_unseen_documents(data_dir):
             assert (trees.probability(more) <= trees.probability(x) + 1e-12).all()
 
 
+def test_quality_is_learned_from_all_labelled_rows(spark):
+    draw = np.random.default_rng(3)
+    # Most poor texts have digits. The few that have stars instead count as well.
+    kinds = ["aaa bbb " * 5, "123 456 " * 5, "*** ### " * 5]
+    rows = [(k, kinds[kind] + "c " * int(draw.integers(0, 9)), int(kind == 0)) for k, kind in enumerate(draw.choice(3, 9_000, p=[0.6, 0.399, 0.001]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    blocks = LabelledBlocks(table, table.select("doc_id", "label"), text_shares)
+    assert blocks.blocks.count() > 1
+    assert blocks.total(lambda x, y: np.array([len(y), y.sum()])).tolist() == [9_000, sum(r[2] for r in rows)]
+    found = quality_ranking.rank_quality(table, table, table.select("doc_id", "label")).select("label", "predicted").collect()
+    assert all(r.label == r.predicted for r in found)
+
+
 def test_models_without_both_labels():
     x = np.random.default_rng(1).random((20, 11))
     assert (quality_ranking.fit_ranking(x, np.ones(20)).score(x) == 0.5).all()
