@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tarnflow.llm import language, mixing, quality_ranking, quality_rules, token_counts
 from tarnflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from tarnflow.llm.features import LabelledBlocks, text_shares
+from tarnflow.llm.line_index import line_entries, near_entries, read_lines
 from tarnflow.llm.text_stats import COUNTS, count_stats
 from tarnflow.llm.token_files import ChunkEncoder
 
@@ -140,3 +141,17 @@ def test_mix_targets_and_permutation():
     assert mixing.targets([]) == []
     for size in (1, 2, 7, 64, 1000):
         assert sorted(mixing.permute(np.arange(size), size, 3)) == list(range(size))
+
+
+def test_lines_that_could_be_similar_leave_the_index():
+    # Made-up lines: the first two differ in one word, the third only shares their longest pair.
+    lines = ["one two three four extraordinarily complicated seven eight", "one two three four extraordinarily complicated seven nine",
+             "extraordinarily complicated words stand in this line too", "a short one", ""]
+    read = read_lines(pa.array(["\n".join(lines) + "\n", "\n"]), min_words=5)
+    assert read.is_long.tolist() == [True, True, True, False, False, False] and (read.node == 0).tolist() == [False] * 4 + [True] * 2
+    bucket, entries = line_entries(read, 80, buckets=1)
+    # Two fifths of a line's pairs and one more, in 22 bytes each.
+    assert len(bucket) == len(entries) == 3 * 4 and entries.itemsize == 22
+    near, pivot = near_entries(entries, 80)
+    assert set(near["node"]) == set(read.node[:2]) and set(pivot) == {min(read.node[:2])}
+    assert len(near_entries(entries[:0], 80)[0]) == 0
