@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarnflow.llm import language, mixing, quality_ranking, quality_rules, token_counts
@@ -19,6 +21,7 @@ from tarnflow.llm.features import LabelledBlocks, text_shares
 from tarnflow.llm.line_index import line_entries, near_entries, read_lines
 from tarnflow.llm.text_stats import COUNTS, count_stats
 from tarnflow.llm.token_files import ChunkEncoder
+from tarnflow.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up fragments with odd spaces, marks, scripts and strings of special tokens.
@@ -155,3 +158,17 @@ def test_lines_that_could_be_similar_leave_the_index():
     near, pivot = near_entries(entries, 80)
     assert set(near["node"]) == set(read.node[:2]) and set(pivot) == {min(read.node[:2])}
     assert len(near_entries(entries[:0], 80)[0]) == 0
+
+
+def test_shuffle_files_go_with_the_query(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = lambda: {f.getName() for f in map(disk.getAllFiles().apply, range(disk.getAllFiles().size())) if f.getName().startswith("shuffle_")}
+    before = names()
+    assert materialize(spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("k")).count(), "counts").count() == 10
+    # The last count has a shuffle of its own, with one row a task.
+    for _ in range(50):
+        left = names() - before
+        if len({f.split("_")[1] for f in left}) <= 1:
+            break
+        time.sleep(0.1)
+    assert len({f.split("_")[1] for f in left}) <= 1
