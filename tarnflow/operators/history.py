key_version_history: shuffle digests of records, and fewer times

Symptom: the job shuffled far more than it read.
Evidence: on 125,000 messages (8 MB) it shuffled 64 MB in 7 exchanges. Whole records went into a shuffle of all messages, and each chunk's first and last record into two more.
Fix: records are compared by their SHA-256 digest. Only the first and last run of a chunk are put in order per id, in one shuffle; the runs between them take their number from their chunk.
Effect: at 1 GB of input CPU 1709 -> 1249 s, shuffle 6.89 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.62 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 7212 -> 5124 s, shuffle 42.19 -> 18.92 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 10.12 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1488 -> 1242 s, shuffle 6.89 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.62 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -2,10 +2,10 @@
 
 Ordering all messages of one id is a sequential scan per id, and one id may
 carry a large share of the topic. The scan is therefore done in two levels:
-messages are cut into (id, time chunk) groups that one task can sort, and a
-small per-chunk summary table carries each chunk's boundary state (last record,
-change count) to the next chunk of the same id. The summary has one row per id
-and chunk, bounded by the time span, not by the message volume.
+messages are cut into (id, time chunk) groups that one task can sort, and the
+first and last run of each chunk carry its boundary states and change count to the
+next chunk of the same id. These are at most two rows per id and chunk, bounded by
+the time span, not by the message volume.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions import records as R
-from tarnflow.schema import MESSAGE_ORDER, NON_KEY_FIELDS, RECORD_FIELDS
+from tarnflow.schema import COORDINATE_FIELDS, MESSAGE_ORDER, NON_KEY_FIELDS, RECORD_FIELDS
 from tarnflow.session import materialize
 
 # Width of a time chunk of the two-level scan, in microseconds (one minute).
@@ -25,61 +25,72 @@ def _record(fields=NON_KEY_FIELDS) -> Column:
     return F.struct(*[F.col(f) for f in fields])
 
 
+def _state() -> Column:
+    """The SHA-256 digest of the ten non-key fields: equal for equal records, whatever their
+    size. Zero has one spelling, as -0.0 equals 0.0."""
+    fields = [
+        (F.when(F.col(f) == 0, F.lit(0.0)).otherwise(F.col(f)) if f in COORDINATE_FIELDS else F.col(f)).alias(f)
+        for f in NON_KEY_FIELDS
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def key_version_history(messages: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """One row per (osm_id, version): a version is a run of consecutive
     messages (by timestamp, partition, offset) whose ten non-key fields are
     identical; returning to an older state starts a new version.
 
     Messages are read once: inside each (id, chunk) group a window numbers the
-    runs, and one aggregation reduces the messages to runs. Everything after
-    that works on runs and chunks, which are few compared with messages."""
+    runs, and one aggregation reduces the messages to runs. Only a chunk's first
+    and last run can go on in another chunk, so only they are put in order per id,
+    at most two for each chunk. The runs between them are versions of their own and
+    take their number from their chunk."""
     d = R.decode_messages(messages, normalize=True, keep=("topic", "partition", "offset", "timestamp"))
     m = d.where(F.col("osm_id").isNotNull()).select(
         "osm_id",
-        "timestamp",
-        "partition",
-        "offset",
-        "topic",
-        _record().alias("rec"),
+        *MESSAGE_ORDER,
+        _state().alias("state"),
         F.floor(F.unix_micros("timestamp") / F.lit(chunk_micros)).alias("_chunk"),
     )
-    order = [F.col(c) for c in MESSAGE_ORDER]
-    pos = F.struct(*order)
-    w1 = Window.partitionBy("osm_id", "_chunk").orderBy(*order)
-    prev = F.lag("rec").over(w1)
-    changed = F.when(prev.isNull(), F.lit(0)).when(~F.col("rec").eqNullSafe(prev), F.lit(1)).otherwise(F.lit(0))
-    level1 = m.withColumn("_chg", changed).withColumn(
+    w1 = Window.partitionBy("osm_id", "_chunk").orderBy(*MESSAGE_ORDER)
+    changed = F.coalesce(F.col("state") != F.lag("state").over(w1), F.lit(False)).cast("int")
+    level1 = m.withColumn("_chg", changed).withColumn("_ends", F.lead("state").over(w1).isNull()).withColumn(
         "_local", F.sum("_chg").over(w1.rowsBetween(Window.unboundedPreceding, 0))
     )
     # Runs inside a chunk: identical records, numbered 0, 1, ... by _local.
     runs = level1.groupBy("osm_id", "_chunk", "_local").agg(
-        F.first("rec").alias("rec"), F.min(pos).alias("_f"), F.count(F.lit(1)).alias("messages")
+        F.first("state").alias("state"),
+        F.min(F.struct(*MESSAGE_ORDER)).alias("_f"),
+        F.count(F.lit(1)).alias("messages"),
+        F.max("_ends").alias("_ends"),
     )
     # Runs feed two branches below; writing them once (under the session's
     # shared checkpoint folder) makes the message pass run once.
     runs = materialize(runs, "version-runs")
-    chunks = runs.groupBy("osm_id", "_chunk").agg(
-        F.min_by("rec", "_local").alias("_first"),
-        F.max_by("rec", "_local").alias("_last"),
-        F.max("_local").alias("_inner"),
+    outer = (F.col("_local") == 0) | F.col("_ends")
+    w2 = Window.partitionBy("osm_id").orderBy("_chunk", "_local")
+    # How many versions begin after the outer run before this one, up to this one.
+    goes_on = F.col("state").eqNullSafe(F.lag("state").over(w2))
+    begun = F.when(F.col("_local") > 0, F.col("_local")).when(goes_on, F.lit(0)).otherwise(F.lit(1))
+    versions = (
+        runs.where(outer)
+        .withColumn("_begun", begun)
+        .withColumn("version", F.sum("_begun").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        # A version that spans chunks is made of several runs. Its first run comes first.
+        .groupBy("osm_id", "version")
+        .agg(F.min(F.struct("_f", "_chunk", "_local")).alias("_run"), F.sum("messages").alias("messages"))
+        .select("osm_id", "version", "_run.*", "messages")
     )
-    w2 = Window.partitionBy("osm_id").orderBy("_chunk")
-    prev_last = F.lag("_last").over(w2)
-    starts = F.when(prev_last.isNull() | ~F.col("_first").eqNullSafe(prev_last), F.lit(1)).otherwise(F.lit(0))
-    chunks = chunks.withColumn("_starts", starts).withColumn("_total", F.col("_starts") + F.col("_inner"))
-    chunks = chunks.withColumn(
-        "_base",
-        F.coalesce(F.sum("_total").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("_starts"),
-    ).select("osm_id", "_chunk", "_base")
-    versions = runs.join(chunks, ["osm_id", "_chunk"]).withColumn(
-        "version", (F.col("_base") + F.col("_local")).cast("int")
+    versions = materialize(versions, "versions")
+    # The last run of a chunk begins a version if other runs precede it.
+    last = versions.where(F.col("_local") > 1).select(
+        "osm_id", "_chunk", (F.col("version") - F.col("_local")).alias("_base")
     )
-    # A version that spans chunks is made of several runs.
-    return versions.groupBy("osm_id", "version").agg(
-        F.min("_f").alias("_f"), F.sum("messages").alias("messages")
-    ).select(
+    inner = runs.where(~outer).join(last, ["osm_id", "_chunk"]).withColumn("version", F.col("_base") + F.col("_local"))
+    columns = ("osm_id", "version", "_f", "messages")
+    return versions.select(*columns).unionByName(inner.select(*columns)).select(
         "osm_id",
-        "version",
+        F.col("version").cast("int").alias("version"),
         F.col("_f.partition").alias("first_partition"),
         F.col("_f.offset").alias("first_offset"),
         F.col("_f.timestamp").alias("first_timestamp"),

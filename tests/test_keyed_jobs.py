@@ -1,11 +1,16 @@
 """The keyed-load and topic jobs against row-by-row versions of their rules."""
 
+import datetime as dt
+import itertools
 import math
 import os
 
 import pytest
 
+from tarnflow.operators import history
 from tarnflow.plans import load_jobs, topic_jobs
+from tarnflow.schema import ENVELOPE_SCHEMA
+from tarnflow.session import materialize
 from tests import brute
 
 
@@ -155,3 +160,31 @@ def test_result_does_not_depend_on_batches(spark, folder, msgs, table, scratch,
     _rows_equal(_as_table(target.read()), want)
     if rejects is not None:
         assert rejects.read().count() + (len(want) - len(table)) == len(msgs)
+
+
+def test_versions_within_and_across_chunks(spark, monkeypatch):
+    """Made-up records of one id, one a second in chunks of four seconds. Only positions and
+    digests are shuffled: once by chunk, once by id."""
+    states = "abab bbbb bcbc ccaa abca".replace(" ", "")
+    t0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    zero = {"a": "0.0", "b": "1.5", "c": "null"}
+    rows = [
+        (None, bytearray(b'{"osm_id": 7, "surface": "%s", "longitude": %s}' % (s.encode(), (("-" if n % 2 and s == "a" else "") + zero[s]).encode())),
+         "footpath_records", 0, n, t0 + dt.timedelta(seconds=n), 0)
+        for n, s in enumerate(states)
+    ]
+    shuffles = []
+
+    def planned(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return df
+
+    monkeypatch.setattr(history, "materialize", lambda df, name: materialize(planned(df), name))
+    found = planned(history.key_version_history(spark.createDataFrame(rows, ENVELOPE_SCHEMA), chunk_micros=4_000_000))
+    want, start = [], 0
+    for version, (_, run) in enumerate(itertools.groupby(states), 1):
+        n = len(list(run))
+        want.append((version, start, n))
+        start += n
+    assert sorted((r.version, r.first_offset, r.messages) for r in found.collect()) == want
+    assert sum(shuffles) == 2
